@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import clean, features
 from cartwheel.plans.inputs import Inputs
-from cartwheel.plans.sql import EVENTS_CTE, EXPOSURES_CTE, PURCHASES_CTE, RFM_CTE, SHOPPER_RFM_CTE, SHOPPERS_CTE
+from cartwheel.plans.sql import (
+    EVENTS_CTE, EXPOSURES_CTE, PURCHASES_CTE, RFM_CTE, SHOPPER_RFM_CTE, SHOPPERS_CTE)
 
 
 # --- silver tables -------------------------------------------------------------------------

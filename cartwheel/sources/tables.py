@@ -87,7 +87,14 @@ def read_raw_tables(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) ->
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write a layered table as Parquet (overwrite by default), optionally partitioned."""
+    """Write a layered table as Parquet (overwrite by default), optionally partitioned.
+
+    Partitioned writes are rebalanced on the partition columns first: each
+    partition value goes to few writers (no flood of small files), and adaptive
+    execution splits an oversized value (a peak day) across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
