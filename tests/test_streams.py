@@ -61,13 +61,14 @@ def test_segment_change_and_revert_gives_three_versions(spark):
     from cartwheel.streaming.changes import segment_history, snapshot_changes
     rows = [("c1", "VIP", "Active", "2024-01-01 00:00:00"), ("c1", "VIP", "Active", "2024-02-01 00:00:00"),
             ("c1", "Low Value", "Active", "2024-03-01 00:00:00"), ("c1", "VIP", "Active", "2024-04-01 00:00:00"),
-            ("c2", None, "Active", "2023-01-01 00:00:00")]
+            ("c2", None, "Active", "2023-01-01 00:00:00"), ("c3", "VIP", "Active", "2025-01-01 00:00:00"),
+            ("c4", "VIP", "Active", "2023-05-01 00:00:00"), ("c4", "VIP", "Churned", "2025-05-01 00:00:00")]
     df = spark.createDataFrame(rows, "customer_id string, segment string, account_status string, updated_at string") \
         .withColumn("updated_at", F.to_timestamp("updated_at"))
     h = segment_history(df).orderBy("customer_id", "valid_from").collect()
     assert [r.segment for r in h if r.customer_id == "c1"] == ["VIP", "Low Value", "VIP"]
-    assert [r.is_current for r in h] == [False, False, True, True]
+    assert [r.is_current for r in h if r.customer_id in ("c1", "c2")] == [False, False, True, True]
     ch = {r.customer_id: r.change_type for r in snapshot_changes(
         df.withColumn("avg_purchase_value", F.lit(1.0)).withColumn("email", F.lit(None).cast("string")),
         "2024-01-15").collect()}
-    assert ch == {"c1": "insert"} or ch == {"c1": "update_postimage"}
+    assert ch == {"c3": "insert", "c4": "update_postimage"}
