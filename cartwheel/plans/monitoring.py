@@ -60,14 +60,25 @@ def profile_features(inp: Inputs) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Profile of the four key shopper features, appended to the profile history."""
+    """Profile of the four key shopper features, appended to the profile history.
+
+    The per-shopper features are persisted while the moments and the exact
+    quantile jobs read them, then released once the snapshot is written; the
+    result is read back from the written snapshot.
+    """
     inp = Inputs(spark, data_dir)
     snap = (features.latest_day(inp.purchases, "transaction_day", "snapshot_date") if as_of is None
             else spark.range(1).select(F.lit(as_of).cast("date").alias("snapshot_date")))
-    prof = monitor.feature_profile(profile_features(inp)).crossJoin(F.broadcast(snap))
-    path = layer_path(spark, "monitoring", "feature_profile_history")
-    append_snapshot(spark, prof, path)
-    return prof
+    feats = profile_features(inp).persist()
+    try:
+        snap_date = snap.first().snapshot_date
+        prof = monitor.feature_profile(feats).withColumn("snapshot_date", F.lit(snap_date))
+        path = layer_path(spark, "monitoring", "feature_profile_history")
+        append_snapshot(spark, prof, path)
+    finally:
+        feats.unpersist()
+    cols = ["feature_name", "mean", "stddev", "min", "p25", "median", "p75", "max", "snapshot_date"]
+    return spark.read.parquet(path).filter(F.col("snapshot_date") == F.lit(snap_date)).select(*cols)
 
 
 FEATURE_PROFILE_SQL = "WITH " + SHOPPER_RFM_CTE + "," + EVENTS_CTE + """,
