@@ -1,0 +1,29 @@
+"""Cut lineage in the shared checkpoint folder, so that lost executors never force a full recomputation."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there afterwards.
+
+    The folder is ``spark.checkpoint.dir`` as the cluster sets it.  Only a local session
+    that names none gets a temporary folder; on a cluster a missing setting is an error.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_folder(spark))
+    return df.checkpoint(eager=True)
+
+
+def _folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local["):
+        return tempfile.mkdtemp(prefix="cartwheel-checkpoints-")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
