@@ -98,3 +98,17 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     return (whole.select(*taken).unionByName(last.select(*taken))
             .withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(1).cast("long"))
             .withColumn("taken", F.col("copies") * F.col("size")))
+
+
+def repeat_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
+                     **options) -> DataFrame:
+    """The documents, each as often as ``mix_sources`` takes it; columns unchanged.
+
+    The decision is joined back by id and size.  Rows that share both get the same number of copies, the rounded mean of
+    theirs.
+    """
+    copies = (mix_sources(docs, doc_id, source, text, **options).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_n"))
+              .agg(F.round(F.avg("copies")).cast("int").alias("_copies")))
+    return (docs.join(copies, F.col(doc_id).eqNullSafe(F.col("_id")) & (count_words(F.col(text)) == F.col("_n")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))

@@ -2,21 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import exact_search, mixing, near_duplicates, packing, quality_rules
+from cartwheel.llm import (exact_search, html_content, language_id, mixing, near_duplicates, packing, pii,
+                           quality_model, quality_rules, toxicity)
+from cartwheel.llm.labelled import labelled_sample
+
+#: Labelled texts of each class that a classifier learns from at most.
+TOXIC_EXAMPLES, QUALITY_EXAMPLES = 1500, 3000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """Which of ``folds`` parts a document is in, for holding some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule metrics and verdict of every document."""
     return quality_rules.score_rules(table(spark, data_dir, "documents"))
 
 
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_content.extract_pages(table(spark, data_dir, "pages"))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled documents outside a held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.train(labelled_sample(docs, table(spark, data_dir, "labels"), "toxic", fold(5) != 0,
+                                           TOXIC_EXAMPLES, seed=3))
+    return with_decision(toxicity.score_toxicity(docs, model), fold(5) == 0)
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labelled documents outside a held-out third."""
+    docs = table(spark, data_dir, "documents")
+    model = quality_model.train(labelled_sample(docs, table(spark, data_dir, "labels"), "quality", fold(3) != 1,
+                                                QUALITY_EXAMPLES, seed=8))
+    return with_decision(quality_model.score_quality(docs, model), fold(3) == 1)
+
+
+def with_decision(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from all documents outside a held-out third."""
+    docs = table(spark, data_dir, "documents")
+    models = language_id.train(language_id.count_grams(docs.filter(fold(3) != 1)))
+    predicted = language_id.predict_languages(docs, models)
+    return predicted.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score",
+                            "accepted")
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the base patterns' spans, and all spans as text."""
+    docs = table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.learn_patterns(docs))
+    place = F.create_map(*[F.lit(x) for pair in zip(pii.KINDS, range(4)) for x in pair])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    in_order = F.sort_array(F.transform(F.concat("base", "added"), lambda s: F.struct(
+        place[s["kind"]].alias("place"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in pii.KINDS], F.sha2(written("base"), 256).alias("base_sha256"),
+                        written(in_order).alias("spans"))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixing.mix_sources(table(spark, data_dir, "documents"))

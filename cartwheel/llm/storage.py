@@ -16,11 +16,12 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_folder(spark))
+        context.setCheckpointDir(shared_folder(spark))
     return df.checkpoint(eager=True)
 
 
-def _folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """Where intermediate tables and checkpoints go."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder
