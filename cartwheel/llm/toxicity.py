@@ -129,46 +129,63 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 4
     margins = ToxicityModel(odds * np.minimum(1, seen.sum(axis=0) / 5), 0, 1, 0).raw_margins(vocabulary)
     draw = np.random.default_rng(seed)
     toxic_texts = np.bincount(np.concatenate([bag for bag, y in zip(bags, labels) if y]), minlength=len(vocabulary))
-    marked = Counter(int(i) for bag, y in zip(bags, labels) if y for i in bag[np.argsort(-margins[bag])[:3]])
+    support = max(2, 0.01 * labels.sum())
+    marked = Counter(int(i) for bag, y in zip(bags, labels) if y for i in bag[np.argsort(-margins[bag])[:3]]
+                     if toxic_texts[i] >= support)
     bad = [i for i, _ in sorted(marked.items(), key=lambda x: (-x[1], -margins[x[0]], x[0]))[:landmarks // 2]]
     other = [i for bag, y in zip(bags, labels) if not y for i in bag[np.argsort(-margins[bag])[:2]]]
     other = sorted(set(draw.choice(other, min(len(other), landmarks // 2), replace=False).tolist()) - set(bad)) if other else []
-    chosen = np.zeros((SLOTS, len(bad) + len(other)), np.float32)
-    for column, i in enumerate([*bad, *other]):
-        slot, weight = subsequences([vocabulary[i]])
-        np.add.at(chosen, (slot[0], column), weight[0])
-    root = _inverse_root(_kernel([vocabulary[i] for i in [*bad, *other]], chosen))
+    chosen = _Landmarks([vocabulary[i] for i in [*bad, *other]])
+    root = _inverse_root(chosen.kernel(chosen.words))
     good, trusted = np.zeros(0, np.int64), False
     for _ in range(rounds):
         # Clean words stay examples once named; else the machine would forget them.
         good = np.union1d(good, [i for bag, y in zip(bags, labels) if not y for i in bag[np.argsort(-margins[bag])[:3]]])
         good = good.astype(np.int64)
         worst = np.unique([i for bag, y in zip(bags, labels) if y for i in bag[np.argsort(-margins[bag])[:2]]])
-        # A word that only one toxic text has, and that resembles no bad word so far, is there by chance.
-        worst = np.setdiff1d(worst[(toxic_texts[worst] > 1) | (trusted & (margins[worst] > 0))], good).astype(np.int64)
+        # A word that few toxic texts have, and that resembles no bad word so far, is there by chance.
+        worst = np.setdiff1d(worst[(toxic_texts[worst] >= support) | (trusted & (margins[worst] > 0.5))], good).astype(np.int64)
         # Each bad word also comes with a letter put in somewhere, as in attempts to get past filters.
         bad_words = [vocabulary[i] for i in worst]
         gapped = [w[:at] + "x" + w[at:] for w in bad_words for at in [int(draw.integers(1, len(w)))]]
         words = [*bad_words, *gapped, *[vocabulary[i] for i in good]]
         signs = np.repeat([1.0, -1.0], [2 * len(worst), len(good)])
-        features = _kernel(words, chosen) @ root
+        features = chosen.kernel(words) @ root
         features = np.hstack([features, np.ones((len(words), 1))])
         every = np.arange(features.shape[1])
         cost = np.where(signs > 0, len(good) / max(1, 2 * len(worst)), 1.0).clip(0.2, 5)
         weights = fit_hinge([(every, f) for f in features], signs, features.shape[1], cost, epochs=15, seed=seed)
-        table = chosen @ (root @ weights[:-1])
-        model = ToxicityModel(table.astype(np.float32), float(weights[-1]), 1.0, 0.0)
+        model = ToxicityModel(chosen.table(root @ weights[:-1]), float(weights[-1]), 1.0, 0.0)
         margins, trusted = model.raw_margins(vocabulary), True
     scored = np.array([text_margin(np.clip(margins[bag], -1, 1).tolist()) for bag in bags])
     return replace(model, **dict(zip(("slope", "intercept"), fit_sigmoid(scored, labels))))
 
 
-def _kernel(words: list[str], chosen: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(words), chosen.shape[1]))
-    for at in range(0, len(words), 500):
-        slot, weight = subsequences(words[at:at + 500])
-        out[at:at + 500] = np.einsum("wsl,ws->wl", chosen[slot], weight)
-    return out
+class _Landmarks:
+    """The subsequences of the landmark words; only the slots that some landmark uses are held."""
+
+    def __init__(self, words: list[str]):
+        self.words = words
+        slot, weight = subsequences(words)
+        self.slots = np.unique(slot[weight > 0])
+        self.row = np.zeros(SLOTS, np.int32)  # row 0 stands for all other slots
+        self.row[self.slots] = np.arange(1, len(self.slots) + 1)
+        self.parts = np.zeros((len(self.slots) + 1, len(words)), np.float32)
+        np.add.at(self.parts, (self.row[slot], np.arange(len(words))[:, None]), weight)
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """The kernel of each word with each landmark."""
+        out = np.zeros((len(words), len(self.words)))
+        for at in range(0, len(words), 200):
+            slot, weight = subsequences(words[at:at + 200])
+            out[at:at + 200] = np.einsum("wsl,ws->wl", self.parts[self.row[slot]], weight)
+        return out
+
+    def table(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the landmarks, by slot."""
+        table = np.zeros(SLOTS, np.float32)
+        table[self.slots] = self.parts[1:] @ weights
+        return table
 
 
 def _inverse_root(kernel: np.ndarray) -> np.ndarray:
