@@ -260,12 +260,14 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     The row that stays has the smallest doc_id.  Texts without a word are no copies of each other and all stay.
     """
     classes = near_duplicate_classes(docs, doc_id, text, width, threshold)
-    linked = classes.filter("n_links > 0").groupBy(F.col("print").alias("_p")).agg(
-        F.min(F.when(F.col("print") == F.col("class_print"), F.struct("class_id"))).alias("_stay"))
-    marked = (docs.withColumn("_print", F.md5(F.col(text)))
-              .join(materialize(linked), F.col("_print") == F.col("_p"), "left")
-              .filter(F.col("_p").isNull() | (F.col("_stay").isNotNull()
-                                              & F.col(doc_id).eqNullSafe(F.col("_stay.class_id")))))
+    stays = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("print") == F.col("class_print"))
+    # Joined by id as well as text, so that the copies of one text are spread over all tasks.
+    keys = {"_id": F.coalesce(F.col("doc_id"), F.lit(0)), "_no_id": F.col("doc_id").isNull(), "_print": F.col("print")}
+    linked = materialize(classes.filter("n_links > 0").select(stays.alias("_stays"), *[c.alias(k) for k, c in keys.items()])
+                         .distinct())
+    marked = (docs.withColumns({"_id": F.coalesce(F.col(doc_id), F.lit(0)), "_no_id": F.col(doc_id).isNull(),
+                                "_print": F.md5(F.col(text))})
+              .join(linked, [*keys], "left").filter(F.coalesce("_stays", F.lit(True))))
     # Repeated rows of the one that stays are told apart from rows without a partner, which are never merged.
-    own = F.when(F.col("_p").isNull(), F.monotonically_increasing_id())
-    return marked.withColumn("_own", own).dropDuplicates(["_print", "_own"]).select(*docs.columns)
+    own = F.when(F.col("_stays").isNull(), F.monotonically_increasing_id())
+    return marked.withColumn("_own", own).dropDuplicates([*keys, "_own"]).select(*docs.columns)
