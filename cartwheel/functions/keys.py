@@ -15,17 +15,15 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     """One row per non-null key: the one with the greatest ``order_col``.
 
     Rows equal in key and ``order_col`` must be copies of each other (the tables
-    promise this), so which of them is kept does not matter.
+    promise this), so which of them is kept does not matter.  Each column is an
+    aggregate of its own, so that columns nobody uses are pruned from the scan.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys]
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    latest = (df.filter(cond)
-                .groupBy(*keys)
-                .agg(F.max_by(F.struct(*rest), F.col(order_col)).alias("_row")))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
+    return df.filter(cond).groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in rest])
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:

@@ -9,13 +9,17 @@ from cartwheel.operators import clean, features
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.sql import (
     EVENTS_CTE, EXPOSURES_CTE, PURCHASES_CTE, RFM_CTE, SHOPPER_RFM_CTE, SHOPPERS_CTE)
+from cartwheel.session import layer_path
+from cartwheel.sources.tables import publish_table
 
 
 # --- silver tables -------------------------------------------------------------------------
 
 def clean_customers(spark: SparkSession, data_dir: str, as_of="2025-12-31") -> DataFrame:
     """Silver shoppers: one current row per shopper with age group, account age and flags."""
-    return clean.clean_customers(Inputs(spark, data_dir).raw("shoppers"), as_of)
+    return publish_table(
+        clean.clean_customers(Inputs(spark, data_dir).raw("shoppers"), as_of, processed_at=True),
+        layer_path(spark, "silver", "shoppers")).drop("processed_at")
 
 
 CLEAN_CUSTOMERS_SQL = "WITH " + SHOPPERS_CTE + """
@@ -31,7 +35,9 @@ FROM shoppers_cur"""
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver products: margin, margin percent, stock flag and price tier."""
-    return clean.clean_products(Inputs(spark, data_dir).raw("products"))
+    return publish_table(
+        clean.clean_products(Inputs(spark, data_dir).raw("products"), processed_at=True),
+        layer_path(spark, "silver", "products")).drop("processed_at")
 
 
 CLEAN_PRODUCTS_SQL = """
@@ -45,7 +51,9 @@ FROM products WHERE product_id IS NOT NULL"""
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver purchases: latest version of each completed transaction with calendar parts."""
-    return clean.clean_transactions(Inputs(spark, data_dir).raw("purchases"))
+    return publish_table(
+        clean.clean_transactions(Inputs(spark, data_dir).raw("purchases"), processed_at=True),
+        layer_path(spark, "silver", "purchases"), ["year", "month"]).drop("processed_at")
 
 
 CLEAN_TRANSACTIONS_SQL = "WITH " + PURCHASES_CTE + """
@@ -97,7 +105,9 @@ FROM responses_u"""
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver web events: identified events with date, hour, mobile flag and engagement value."""
-    return clean.clean_events(Inputs(spark, data_dir).raw("web_events"))
+    return publish_table(
+        clean.clean_events(Inputs(spark, data_dir).raw("web_events"), processed_at=True),
+        layer_path(spark, "silver", "web_events"), ["event_date_only"]).drop("processed_at")
 
 
 CLEAN_EVENTS_SQL = "WITH " + EVENTS_CTE + """

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cartwheel.operators import experiments as X
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.sql import EXPOSURES_CTE
+from cartwheel.session import layer_path
+from cartwheel.sources.tables import publish_table, write_table
 
 
 class Experiment:
@@ -68,12 +70,14 @@ def campaign_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame
     """Per-campaign A/B results (campaigns with both arms): rates, lift, test, verdict, ROAS."""
     e = Experiment(spark, data_dir)
     both = e.lift.filter(F.col("control_rate").isNotNull() & F.col("treatment_rate").isNotNull())
-    return (both.join(e.chi2.select("campaign_id", F.col("p_value").alias("chi2_p_value"), "significant"),
+    readout = (both.join(e.chi2.select("campaign_id", F.col("p_value").alias("chi2_p_value"), "significant"),
                       "campaign_id")
             .join(e.roas.select("campaign_id", "roas"), "campaign_id", "left")
             .select("campaign_id", "control_rate", "treatment_rate", "lift_pct", "chi2_p_value", "significant",
                     X.verdict(F.col("lift_pct"), F.col("significant")).alias("verdict"),
                     "incremental_revenue", "roas"))
+    write_table(e.roas, layer_path(spark, "gold", "campaign_roas"))
+    return publish_table(readout, layer_path(spark, "gold", "experiment_results"))
 
 
 def bandit_arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,8 @@ def bandit_arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bandit_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thompson-sampling traffic shares per campaign arm."""
-    return X.thompson_allocation(bandit_arm_stats(spark, data_dir))
+    return publish_table(X.thompson_allocation(bandit_arm_stats(spark, data_dir)),
+                         layer_path(spark, "gold", "bandit_allocation"))
 
 
 DATASET_CTE = EXPOSURES_CTE + """,

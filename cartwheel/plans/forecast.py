@@ -9,7 +9,7 @@ from cartwheel.operators import forecast as T
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.sql import EXPOSURES_CTE
 from cartwheel.session import layer_path
-from cartwheel.sources.tables import write_table
+from cartwheel.sources.tables import publish_table, write_table
 
 
 def _series(inp: Inputs, grain: str) -> DataFrame:
@@ -74,7 +74,8 @@ def redemption_forecast(spark: SparkSession, data_dir: str, horizon: int = 8, ho
     metrics = T.backtest_errors(test, bt, ["series"])
     write_table(metrics, layer_path(spark, "gold", "redemption_forecast_backtest"))
     fc = T.trend_forecast(weekly, ["series"], horizon=horizon, freq="week")
-    return fc.select(F.col("period_start").alias("week_start"), "y", "yhat", "yhat_lower", "yhat_upper")
+    fc = fc.select(F.col("period_start").alias("week_start"), "y", "yhat", "yhat_lower", "yhat_upper")
+    return publish_table(fc, layer_path(spark, "gold", "redemption_forecast"))
 
 
 REDEMPTION_SERIES_SQL = "WITH " + EXPOSURES_CTE + """,

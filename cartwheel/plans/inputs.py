@@ -10,18 +10,27 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import utc_date
 from cartwheel.operators import clean, features
 from cartwheel.sources.tables import read_raw
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """The tables of ``data_dir``; with ``until``, only purchases and web events up to that date."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, until=None):
         self.spark = spark
         self.data_dir = data_dir
+        self.until = until
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
+        df = read_raw(self.spark, self.data_dir, name)
+        when = {"purchases": "transaction_date", "web_events": "event_date"}.get(name)
+        if self.until is None or when is None:
+            return df
+        return df.filter(F.col(when) < F.date_add(F.lit(self.until).cast("date"), 1).cast("timestamp"))
 
     @cached_property
     def shoppers(self) -> DataFrame:
@@ -56,11 +65,19 @@ class Inputs:
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return features.rfm_features(self.purchases)
+        return features.rfm_features(self.purchases, as_of=self.until)
 
     @cached_property
     def behavior(self) -> DataFrame:
-        return features.behavioral_features(self.events)
+        """Web activity over the last 90 days; older events are skipped by the scan, before repeats are dropped."""
+        raw = self.raw("web_events")
+        latest = self.until or (raw.filter(F.col("customer_id").isNotNull() & F.col("event_id").isNotNull())
+                                .agg(F.max(utc_date("event_date"))).first()[0])
+        if latest is None:
+            return features.behavioral_features(self.events)
+        start = F.date_sub(F.lit(latest).cast("date"), max(features.WINDOWS)).cast("timestamp")
+        recent = clean.unique_events(raw.filter(F.col("event_date") >= start))
+        return features.behavioral_features(recent, as_of=latest)
 
     @cached_property
     def campaign_history(self) -> DataFrame:

@@ -17,7 +17,7 @@ from cartwheel.operators import monitor, scores
 from cartwheel.plans import customers
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.monitoring import activity_30d, quarter_end_moments
-from cartwheel.session import layer_path
+from cartwheel.session import layer_path, path_exists
 from cartwheel.sources.tables import write_table
 
 MODEL_VERSION = "churn-gbt-1"
@@ -32,8 +32,17 @@ def churn_training_table(inp: Inputs, as_of=dt.date(2025, 12, 31)) -> DataFrame:
              .fillna(0, subset=sorted(set(M.CHURN_FEATURES) | set(M.LEADERBOARD_FEATURES))))
 
 
+def hash_split(data: DataFrame, train: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Training and test shoppers by a hash of the id, which recomputing the data cannot change."""
+    place = F.pmod(F.xxhash64("customer_id", F.lit(42)), F.lit(1000))
+    return data.filter(place < 1000 * train), data.filter(place >= 1000 * train)
+
+
 class ChurnModel:
-    """Trains the churn GBT on a stratified 80/20 split and keeps its holdout scores."""
+    """Trains the churn GBT on a stratified 80/20 split and keeps its holdout scores.
+
+    Training leaves the saved model alone; ``save`` replaces it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_iter: int = 100):
         self.spark = spark
@@ -43,10 +52,11 @@ class ChurnModel:
         split = E.stratified_split(data.select("customer_id", "churn_label"), "churn_label", "customer_id")
         self.data = data.join(split.select("customer_id", "split"), "customer_id")
         self.model = M.fit(M.gbt(M.CHURN_FEATURES, max_iter=max_iter), self.data.filter(F.col("split") == "train"))
-        self.path = layer_path(spark, "models", "churn")
-        self.model.write().overwrite().save(self.path)
         self.test = M.score(self.model, self.data.filter(F.col("split") == "test"))
 
+    def save(self) -> None:
+        self.model.write().overwrite().save(layer_path(self.spark, "models", "churn"))
+
     def holdout(self) -> DataFrame:
         p = F.col("probability_1")
         return self.test.select("customer_id", F.col("churn_label").cast("int").alias("actual_churn"),
@@ -69,6 +79,7 @@ class ChurnModel:
 def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the churn GBT, save it with its feature list, publish holdout predictions and metrics."""
     cm = ChurnModel(spark, data_dir)
+    cm.save()
     write_table(cm.metrics(), layer_path(spark, "gold", "churn_model_metrics"))
     h = cm.holdout()
     write_table(h, layer_path(spark, "gold", "churn_holdout_predictions"))
@@ -87,11 +98,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_or_train_churn(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved churn model; the first one is trained and saved where there is none yet."""
     path = layer_path(spark, "models", "churn")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return ChurnModel(spark, data_dir).model
+    if not path_exists(spark, path):
+        ChurnModel(spark, data_dir).save()
+    return PipelineModel.load(path)
 
 
 def weekly_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +201,7 @@ def forest_table(inp: Inputs, lookback: int = 90) -> DataFrame:
 def random_forest_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest low-activity model, 70/30 split; holdout metrics; saved pipeline."""
     data = forest_table(Inputs(spark, data_dir))
-    train, test = data.randomSplit([0.7, 0.3], seed=42)
+    train, test = hash_split(data)
     model = M.fit(M.forest(M.FOREST_FEATURES), train)
     model.write().overwrite().save(layer_path(spark, "models", "random_forest"))
     s = M.score(model, test)
@@ -201,7 +212,7 @@ def random_forest_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-fold CV over the 2x2x2 forest grid; best mean AUC refitted on all training rows."""
     data = forest_table(Inputs(spark, data_dir))
-    train, _ = data.randomSplit([0.7, 0.3], seed=42)
+    train, _ = hash_split(data)
     model, rows = M.cross_validate_forest(train, M.FOREST_FEATURES)
     model.bestModel.write().overwrite().save(layer_path(spark, "models", "random_forest_cv"))
     best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
@@ -219,7 +230,7 @@ def holdout_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features_before(inp, as_of - dt.timedelta(days=90))
     data = feats.join(inp.churn_labels.select("customer_id", F.col("churn_label").cast("double").alias("label")),
                       "customer_id")
-    train, test = data.randomSplit([0.7, 0.3], seed=42)
+    train, test = hash_split(data)
     rows = []
     for i, (trees, depth, leaf) in enumerate(SEARCH_CONFIGS, start=1):
         model = M.fit(M.forest(M.SEARCH_FEATURES, num_trees=trees, max_depth=depth, min_leaf=leaf, scale=False), train)
@@ -252,7 +263,8 @@ def automated_retraining(spark: SparkSession, data_dir: str, schedule_due: bool
     """Drift and live accuracy decide retraining; a challenger replaces the champion only if better.
 
     Live accuracy is the champion's accuracy on observed churn outcomes; both
-    models are compared on the same stratified holdout.
+    models are compared on the same stratified holdout.  Without a reason to
+    retrain no challenger is trained, and its metrics are null.
     """
     inp = Inputs(spark, data_dir)
     champion = load_or_train_churn(spark, data_dir)
@@ -262,18 +274,26 @@ def automated_retraining(spark: SparkSession, data_dir: str, schedule_due: bool
     live = (M.score(champion, table).join(FT.latest_features(outcomes, ts="event_timestamp"), "customer_id")
             .select(F.col("is_churned").alias("churn_label"), F.col("prediction").alias("churn_prediction")))
     decision = monitor.retrain_decision(drift, live, schedule_due=schedule_due).first()
-    challenger = ChurnModel(spark, data_dir)
-    test = challenger.data.filter(F.col("split") == "test")
-    mc = M.binary_metrics(M.score(champion, test))
-    mh = M.binary_metrics(challenger.test)
-    comp = monitor.champion_challenger(
-        spark.createDataFrame([(mc["accuracy"], mc["auc"])], "accuracy double, auc double"),
-        spark.createDataFrame([(mh["accuracy"], mh["auc"])], "accuracy double, auc double")).first()
-    promote = bool(decision.retrain and comp.promote)
-    if promote:
-        challenger.model.write().overwrite().save(layer_path(spark, "models", "churn"))
+    outcome = (float(decision.accuracy), decision.reasons, bool(decision.retrain))
+    compared = (None, None, None, None, False)
+    if decision.retrain:
+        compared = promote_if_better(champion, ChurnModel(spark, data_dir))
     return spark.createDataFrame(
-        [(float(decision.accuracy), decision.reasons, bool(decision.retrain), mc["accuracy"], mh["accuracy"],
-          mc["auc"], mh["auc"], promote)],
+        [(*outcome, *compared)],
         "live_accuracy double, reasons string, retrain boolean, champion_accuracy double, "
         "challenger_accuracy double, champion_auc double, challenger_auc double, promoted boolean")
+
+
+def promote_if_better(champion: PipelineModel, challenger: ChurnModel) -> tuple[float, float, float, float, bool]:
+    """Save the challenger only if it beats the champion on the challenger's holdout.
+
+    Returns champion and challenger accuracy, champion and challenger AUC, and whether it was promoted.
+    """
+    spark = challenger.spark
+    old = M.binary_metrics(M.score(champion, challenger.data.filter(F.col("split") == "test")))
+    new = M.binary_metrics(challenger.test)
+    table = lambda m: spark.createDataFrame([(m["accuracy"], m["auc"])], "accuracy double, auc double")
+    promote = bool(monitor.champion_challenger(table(old), table(new)).first().promote)
+    if promote:
+        challenger.save()
+    return old["accuracy"], new["accuracy"], old["auc"], new["auc"], promote

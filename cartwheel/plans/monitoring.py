@@ -66,7 +66,7 @@ def feature_profile(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     quantile jobs read them, then released once the snapshot is written; the
     result is read back from the written snapshot.
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, until=as_of)
     snap = (features.latest_day(inp.purchases, "transaction_day", "snapshot_date") if as_of is None
             else spark.range(1).select(F.lit(as_of).cast("date").alias("snapshot_date")))
     feats = profile_features(inp).persist()
@@ -97,6 +97,22 @@ SELECT feature_name, avg(value) AS mean, stddev_samp(value) AS stddev, min(value
 FROM l GROUP BY feature_name"""
 
 
+def performance_monitoring(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
+    """Append today's feature profile, calibration of the scores and business figures to their histories.
+
+    ``scored`` has each shopper's churn probability and band.  Returns the histories with the rows that today has.
+    """
+    inp = Inputs(spark, data_dir)
+    day = feature_profile(spark, data_dir).first().snapshot_date
+    for name, table in (("churn_calibration_history", monitor.churn_calibration(inp.churn_labels, scored)),
+                        ("business_kpi_history", business_kpis(spark, data_dir))):
+        append_snapshot(spark, table.withColumn("snapshot_date", F.lit(day)), layer_path(spark, "monitoring", name))
+    names = ("feature_profile_history", "churn_calibration_history", "business_kpi_history")
+    rows = [(name, day, spark.read.parquet(layer_path(spark, "monitoring", name))
+             .filter(F.col("snapshot_date") == F.lit(day)).count()) for name in names]
+    return spark.createDataFrame(rows, "history string, snapshot_date date, records long")
+
+
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-feature profile with approximate quantiles, for very large shopper tables."""
     return monitor.approx_feature_profile(profile_features(Inputs(spark, data_dir)))

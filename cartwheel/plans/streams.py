@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.streaming import changes, feed
+from cartwheel.operators.models import CHURN_FEATURES, score as model_scores
+from cartwheel.plans import models
 from cartwheel.plans.inputs import Inputs
-
-FEED_GLOB = "transaction_feed*.parquet"
+from cartwheel.sources.tables import publish_table
+from cartwheel.streaming import changes, feed
 
 
 def _pipeline(spark: SparkSession, data_dir: str, name: str, rules) -> feed.FeedPipeline:
-    out, cp = feed.new_run(spark, name)
+    """Take in what has arrived since the last call; the first call starts the stream."""
+    out, cp = feed.stream_folders(spark, name, data_dir)
     p = feed.FeedPipeline(spark, out, os.path.join(cp, "ingest"), rules=rules)
-    p.run(feed.read_feed_stream(spark, data_dir, FEED_GLOB))
+    p.run(feed.read_feed_stream(spark, os.path.join(data_dir, "transaction_feed*.parquet")))
     return p
 
 
@@ -52,13 +54,13 @@ def streaming_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_activity(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
     """Per-shopper daily windows kept by a stateful streaming aggregate over the cleaned sink."""
     p = _pipeline(spark, data_dir, "daily", feed.STRICT_RULES)
-    silver_stream = (spark.readStream.schema(spark.read.parquet(p.silver_path).schema)
-                     .parquet(p.silver_path))
+    silver_stream = spark.readStream.schema(feed.SILVER_SCHEMA).parquet(p.silver_path)
     agg = feed.daily_activity_stream(silver_stream, watermark)
     target = os.path.join(p.out, "daily_activity")
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
+
     q = (agg.writeStream.outputMode("complete").foreachBatch(overwrite)
          .option("checkpointLocation", os.path.join(os.path.dirname(p.cp), "daily"))
          .trigger(availableNow=True).start())
@@ -66,6 +68,35 @@ def streaming_daily_activity(spark: SparkSession, data_dir: str, watermark: str
     return spark.read.parquet(target)
 
 
+def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability and risk level of the shopper behind each streamed transaction.
+
+    Every transaction is scored once, with the feature row its shopper has at that time, and logged with the model's
+    inputs; a restart goes on after the last logged batch.
+    """
+    p = _pipeline(spark, data_dir, "score", feed.CLEAN_RULES)
+    model, log = models.load_or_train_churn(spark, data_dir), os.path.join(p.out, "score_log")
+    current = models.churn_training_table(Inputs(spark, data_dir)).select("customer_id", *CHURN_FEATURES)
+    current = publish_table(current, os.path.join(p.out, "current_features"))
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        asked = batch.select("transaction_id", "customer_id").join(current, "customer_id", "left")
+        answered = model_scores(model, asked.fillna(0, subset=CHURN_FEATURES))
+        feed.write_batch(answered.select(
+            "transaction_id", "customer_id", F.col("probability_1").alias("churn_probability"),
+            risk_level(F.col("probability_1")).alias("risk_level"), F.to_json(F.struct(*CHURN_FEATURES)).alias("inputs"),
+            F.current_timestamp().alias("scored_at")), log, batch_id)
+
+    q = (spark.readStream.schema(feed.SILVER_SCHEMA).parquet(p.silver_path).writeStream.foreachBatch(score)
+         .option("checkpointLocation", os.path.join(os.path.dirname(p.cp), "score")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(log).select("transaction_id", "customer_id", "churn_probability", "risk_level")
+
+
+def risk_level(probability: Column) -> Column:
+    return F.when(probability > 0.7, "high").when(probability > 0.4, "medium").otherwise("low")
+
+
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each shopper's segment and status with validity intervals."""
     return changes.segment_history(Inputs(spark, data_dir).raw("shoppers"))

@@ -28,25 +28,15 @@ def build_session(master: str | None = None, app_name: str = "cartwheel", **conf
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder that checkpoints and cut-lineage tables go to.
-
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it.  Raises when it is
-    unset: a machine-local default would break on a multi-node cluster.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+def warehouse_dir(spark: SparkSession) -> str:
+    """Root of the layered tables (raw, silver, gold, monitoring, exports), a path or URI all executors share."""
+    return spark.conf.get("spark.cartwheel.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """Root of the layered tables (raw, silver, gold, monitoring, exports)."""
-    root = spark.conf.get("spark.cartwheel.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in whatever store it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 def layer_path(spark: SparkSession, layer: str, name: str) -> str:

@@ -6,5 +6,5 @@ from cartwheel.sources.tables import (
     read_raw_tables,
     write_table,
     append_snapshot,
-    import_parquet,
+    publish_table,
 )

@@ -102,23 +102,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a layered table and return it as written, with its columns in their first order."""
+    return df.sparkSession.read.parquet(write_table(df, path, partition_by)).select(*df.columns)
+
+
 def append_snapshot(spark: SparkSession, df: DataFrame, path: str, snapshot_col: str = "snapshot_date") -> str:
     """Append a dated snapshot to a history table, replacing any same-date snapshot.
 
     The history is partitioned by the snapshot column and written with dynamic
     partition overwrite, so a rerun for the same date replaces that date only.
     """
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(snapshot_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(snapshot_col).parquet(path)
     return path
-
-
-def import_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Register exported Parquet files as a temporary view and return it."""
-    df = spark.read.parquet(path)
-    df.createOrReplaceTempView(name)
-    return df

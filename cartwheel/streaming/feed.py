@@ -16,8 +16,8 @@ rows.  Each micro-batch is processed by ``foreachBatch``:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,21 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from cartwheel.operators.quality import QualityGateError
+from cartwheel.session import warehouse_dir
 
 FEED_SCHEMA = "feed_offset long, source_file string, arrived_at timestamp, payload string"
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("customer_id", T.StringType()),
     T.StructField("product_id", T.StringType()), T.StructField("amount", T.StringType()),
-    T.StructField("quantity", T.LongType()), T.StructField("transaction_date", T.StringType()),
+    T.StructField("quantity", T.StringType()), T.StructField("transaction_date", T.StringType()),
     T.StructField("_corrupt_record", T.StringType())])
 
+SILVER_SCHEMA = ("transaction_id string, customer_id string, product_id string, amount double, transaction_date date, "
+                 "year int, month int, quarter int, day_of_week int, amount_category string")
+QUARANTINE_SCHEMA = ("transaction_id string, customer_id string, product_id string, amount string, "
+                     "quarantine_reason string, corrupt_record string")
+
 # Validity rules of streamed transactions, in order; the first failing one is the
 # quarantine reason.  ``strict`` adds the product and upper-amount rules.
 CLEAN_RULES = (
@@ -48,23 +54,12 @@ STRICT_RULES = CLEAN_RULES + (
 )
 
 
-def state_root(spark: SparkSession) -> str:
-    """Shared folder for stream checkpoints: ``spark.checkpoint.dir`` when the
-    cluster sets it, else a folder under the warehouse root."""
-    cp = spark.conf.get("spark.checkpoint.dir", None)
-    if cp:
-        return cp
-    from cartwheel.session import warehouse_dir
-    return os.path.join(warehouse_dir(spark), "_stream_checkpoints")
-
-
-def read_feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed feed files of ``landing_dir`` as a stream."""
-    r = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+def read_feed_stream(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed files as a stream; ``feed`` is one file, a folder of part files, or a glob of either."""
+    r = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(landing_dir)
+    return r.parquet(feed)
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -76,7 +71,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "feed_offset", "source_file", "arrived_at",
         *[F.when(~corrupt, F.col(f"_p.{c}")).alias(c) for c in ("transaction_id", "customer_id", "product_id")],
         F.when(~corrupt, F.col("_p.amount")).alias("amount_text"),
-        F.when(~corrupt, F.col("_p.quantity")).alias("quantity"),
+        F.when(~corrupt, F.col("_p.quantity").try_cast("long")).alias("quantity"),
         F.when(~corrupt, F.col("_p.transaction_date")).alias("transaction_date_text"),
         F.when(corrupt, F.col("payload")).alias("corrupt_record"),
         F.current_timestamp().alias("ingestion_timestamp"))
@@ -115,14 +110,9 @@ def enrich(valid: DataFrame) -> DataFrame:
         .alias("amount_category"))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def _earlier_keys(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -144,31 +134,36 @@ class FeedPipeline:
         self.raw_path = os.path.join(out_dir, "bronze_feed")
         self.silver_path = os.path.join(out_dir, "silver_transactions")
         self.quarantine_path = os.path.join(out_dir, "quarantine")
+        self.counts_path = os.path.join(out_dir, "rule_counts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_feed(batch).persist()
         try:
-            _write_batch(parsed, self.raw_path, batch_id)
+            write_batch(parsed, self.raw_path, batch_id)
             firsts = first_delivery(parsed)
             seen = _earlier_keys(spark, self.silver_path + "_keys", batch_id)
             if seen is not None:
                 firsts = firsts.join(seen, "transaction_id", "left_anti")
             firsts = firsts.persist()
-            _write_batch(firsts.select("transaction_id"), self.silver_path + "_keys", batch_id)
+            write_batch(firsts.select("transaction_id"), self.silver_path + "_keys", batch_id)
             t = typed(firsts).withColumn("quarantine_reason", reason(self.rules))
             valid = t.filter(F.col("quarantine_reason").isNull())
             stale = valid.filter(F.col("transaction_date") < F.date_sub(F.lit(self.as_of).cast("date"), self.max_age))
             if stale.limit(1).count():
                 raise QualityGateError(f"batch {batch_id}: rows dated more than {self.max_age} days before as_of")
-            _write_batch(enrich(valid), self.silver_path, batch_id)
+            write_batch(enrich(valid), self.silver_path, batch_id)
             bad = (t.filter(F.col("quarantine_reason").isNotNull())
                    .select("transaction_id", "customer_id", "product_id", F.col("amount").cast("string").alias("amount"),
                            "quarantine_reason", F.lit(None).cast("string").alias("corrupt_record"))
                    .unionByName(parsed.filter(F.col("corrupt_record").isNotNull()).select(
                        "transaction_id", "customer_id", "product_id", F.lit(None).cast("string").alias("amount"),
                        F.lit("unparsable_payload").alias("quarantine_reason"), "corrupt_record")))
-            _write_batch(bad, self.quarantine_path, batch_id)
+            write_batch(bad, self.quarantine_path, batch_id)
+            judged = (t.select(F.coalesce("quarantine_reason", F.lit("passed")).alias("rule"))
+                      .unionByName(parsed.filter(F.col("corrupt_record").isNotNull())
+                                   .select(F.lit("unparsable_payload").alias("rule"))))
+            write_batch(judged.groupBy("rule").agg(F.count("*").alias("records")), self.counts_path, batch_id)
             firsts.unpersist()
         finally:
             parsed.unpersist()
@@ -179,27 +174,28 @@ class FeedPipeline:
         q.awaitTermination()
 
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path).drop("batch_id")
+        return self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path)
 
     def raw(self) -> DataFrame:
         return self.spark.read.parquet(self.raw_path).drop("batch_id")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).drop("batch_id")
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
     def rule_counts(self) -> DataFrame:
-        """Rows dropped per rule (unparsable payloads included) and rows passed."""
-        q = self.quarantine().groupBy(F.col("quarantine_reason").alias("rule")).agg(F.count(F.lit(1)).alias("dropped"))
-        passed = self.silver().agg(F.count(F.lit(1)).alias("dropped")).select(F.lit("passed").alias("rule"), "dropped")
-        return q.unionByName(passed)
-
-
-def new_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Fresh output and checkpoint folders for one run of a named stream."""
-    from cartwheel.session import warehouse_dir
-    tag = uuid.uuid4().hex[:10]
-    return (os.path.join(warehouse_dir(spark), "streams", f"{name}_{tag}"),
-            os.path.join(state_root(spark), f"{name}_{tag}"))
+        """Records that passed, and records dropped by each rule that they broke first (unparsable payloads included)."""
+        counts = self.spark.read.schema("rule string, records long").parquet(self.counts_path)
+        return counts.groupBy("rule").agg(F.sum("records").alias("records"))
+
+
+def stream_folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Output and checkpoint folders of a named stream over the feed in ``data_dir``.
+
+    They are the same on every call, so that a stopped job goes on where it was.  Both lie in one folder under the
+    warehouse root: output without its checkpoint, or the reverse, would repeat or lose records.
+    """
+    home = os.path.join(warehouse_dir(spark), "streams", f"{name}_{hashlib.md5(data_dir.encode()).hexdigest()[:12]}")
+    return os.path.join(home, "tables"), os.path.join(home, "checkpoints")
 
 
 def customer_metrics(tx: DataFrame) -> DataFrame:

@@ -57,6 +57,35 @@ def test_restart_from_checkpoint_is_exactly_once(spark, sf001, tmp_path):
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
 
 
+def test_feed_may_be_a_folder_of_files_and_the_job_resumes(spark, sf001, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf001, "transaction_feed.parquet"))
+    feed_dir = str(tmp_path / "transaction_feed.parquet")
+    raw.filter("feed_offset % 2 = 0").repartition(3).write.parquet(feed_dir)
+    half = P.stream_clean_transactions(spark, str(tmp_path)).count()
+    raw.filter("feed_offset % 2 = 1").repartition(2).write.mode("append").parquet(feed_dir)
+    resumed = P.stream_clean_transactions(spark, str(tmp_path))
+    whole = P.stream_clean_transactions(spark, sf001)
+    assert half < resumed.count() == whole.count()
+    assert resumed.select("transaction_id").exceptAll(whole.select("transaction_id")).isEmpty()
+
+
+def test_quantity_text_is_no_corruption_and_rules_are_counted(spark, tmp_path):
+    # Payloads made up for the test.
+    good = '{"transaction_id": "t%d", "customer_id": "c", "product_id": "p", "amount": 5, "quantity": %s, ' \
+           '"transaction_date": "2025-05-05"}'
+    rows = [(0, good % (0, '"1"')), (1, good % (1, "2"))]
+    frame = lambda rows: spark.createDataFrame(rows, "feed_offset long, payload string").selectExpr(
+        "feed_offset", "'f' AS source_file", "timestamp'2025-05-05' AS arrived_at", "payload")
+    frame(rows).write.parquet(str(tmp_path / "in"))
+    p = feed.FeedPipeline(spark, str(tmp_path / "out"), str(tmp_path / "cp"))
+    p.run(feed.read_feed_stream(spark, str(tmp_path / "in")))
+    assert sorted(r.quantity for r in p.raw().collect()) == [1, 2] and p.quarantine().isEmpty()
+    frame([(2, "{broken"), (3, (good % (3, "1")).replace('"c"', '""'))]).write.mode("append").parquet(str(tmp_path / "in"))
+    p.run(feed.read_feed_stream(spark, str(tmp_path / "in")))
+    assert {r.rule: r.records for r in p.rule_counts().collect()} == {
+        "passed": 2, "unparsable_payload": 1, "missing_customer_id": 1}
+
+
 def test_segment_change_and_revert_gives_three_versions(spark):
     from cartwheel.streaming.changes import segment_history, snapshot_changes
     rows = [("c1", "VIP", "Active", "2024-01-01 00:00:00"), ("c1", "VIP", "Active", "2024-02-01 00:00:00"),
