@@ -36,10 +36,6 @@ def churn_risk_band(prob: str | Column) -> Column:
     return F.when(p <= 0.3, "Low").when(p <= 0.6, "Medium").otherwise("High")
 
 
-def stand_in_churn_probability(recency: str | Column) -> Column:
-    return c(recency) / (c(recency) + F.lit(90.0))
-
-
 def safe_div(num: Column, den: Column, default: Column | float | None = None) -> Column:
     """num/den, or ``default`` (null when None) where den is 0 or null."""
     out = F.try_divide(num, den)

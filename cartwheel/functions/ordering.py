@@ -22,8 +22,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.sources.storage import materialize
+
 DEFAULT_BUCKETS = 64
 SAMPLE_PER_BUCKET = 64
+#: Buckets grow with the table beyond so many rows each; their boundaries are literals in the plan, hence the bound.
+ROWS_PER_BUCKET, MOST_BUCKETS = 2_000_000, 2048
 
 
 def _key(cols: list[str]) -> F.Column:
@@ -33,7 +37,9 @@ def _key(cols: list[str]) -> F.Column:
 def range_buckets(df: DataFrame, order_cols: list[str], num_buckets: int = DEFAULT_BUCKETS,
                   bucket_col: str = "_bucket") -> DataFrame:
     """Add ``bucket_col``: buckets are contiguous, ascending ranges of ``order_cols``."""
+    df = materialize(df)  # the count, the sample, the offsets and the result would each compute it again
     n = df.count()
+    num_buckets = max(num_buckets, min(MOST_BUCKETS, n // ROWS_PER_BUCKET))
     if n == 0 or num_buckets <= 1:
         return df.withColumn(bucket_col, F.lit(0))
     want = num_buckets * SAMPLE_PER_BUCKET

@@ -127,14 +127,6 @@ def quality_gate(failures: list[str]) -> None:
         raise QualityGateError("quality checks failed:\n  " + "\n  ".join(failures))
 
 
-def table_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Row and column count per table."""
-    rows = [(name, df.count(), len(df.columns)) for name, df in tables.items()]
-    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType()),
-                           T.StructField("column_count", T.IntegerType())])
-    return spark.createDataFrame(rows, schema)
-
-
 def class_distribution(df: DataFrame, col: str, count_name: str = "customers") -> DataFrame:
     """Count and percentage of rows per value of ``col``."""
     g = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
