@@ -305,6 +305,32 @@ def point_in_time_join(labels: DataFrame, history: DataFrame, key: str = "custom
                       *[F.col("_m")[c].alias(c) for c in feats])
 
 
+def last_closed_month(ts: str) -> F.Column:
+    """The latest month-end whose last second (UTC) is at or before a timestamp."""
+    end = F.last_day(F.to_date(ts))
+    closed = F.col(ts) >= F.to_timestamp(F.concat(end.cast("string"), F.lit(" 23:59:59")))
+    return F.when(closed, end).otherwise(F.last_day(F.add_months(F.to_date(ts), -1)))
+
+
+def purchases_before(observations: DataFrame, purchases: DataFrame, ts: str = "event_timestamp") -> DataFrame:
+    """Add recency, frequency and spend of each observation's shopper as known at its last closed month.
+
+    Purchases are first reduced to one row per shopper and month, so a shopper's history is never joined purchase by
+    purchase.  All four features are 0 for those who had not bought by then.
+    """
+    monthly = purchases.groupBy("customer_id", F.last_day("transaction_day").alias("_bought")).agg(
+        F.count("*").alias("_n"), F.sum("total_amount").alias("_total"), F.max("transaction_day").alias("_last"))
+    observed = observations.withColumn("_month", last_closed_month(ts))
+    known = (observed.select("customer_id", "_month").distinct().join(monthly, "customer_id")
+             .filter(F.col("_bought") <= F.col("_month"))
+             .groupBy("customer_id", "_month").agg(
+                 F.datediff("_month", F.max("_last")).alias("recency_days"), F.sum("_n").alias("frequency"),
+                 F.sum("_total").alias("monetary_total"))
+             .withColumn("monetary_avg", F.col("monetary_total") / F.col("frequency")))
+    return (observed.join(known, ["customer_id", "_month"], "left").drop("_month")
+            .fillna(0, subset=["recency_days", "frequency", "monetary_total", "monetary_avg"]))
+
+
 def latest_features(history: DataFrame, key: str = "customer_id", ts: str = "update_timestamp") -> DataFrame:
     """The current row per key (greatest timestamp)."""
     rest = [c for c in history.columns if c != key]

@@ -17,6 +17,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def _act(n: int) -> list[str]:
     return [f"event_count_{n}d", f"session_count_{n}d", f"engagement_score_{n}d"]
 
@@ -37,6 +38,7 @@ REDEMPTION_FEATURES = (["recency_days", "frequency"] + MONEY + LIFE + _act(30) +
 FOREST_FEATURES = ["recency_days", "frequency", "monetary_total", "avg_response_value", "total_response_value",
                    "conversion_rate", "event_count_30d", "engagement_score_30d"]
 SEARCH_FEATURES = ["recency_days", "frequency", "monetary_total", "avg_response_value"]
+POINT_IN_TIME_FEATURES = ["recency_days", "frequency", "monetary_total", "monetary_avg"]
 LEADERBOARD_FEATURES = MONEY + ["customer_lifetime_days"] + _act(30) + BROWSE + RATES
 
 LABEL_INPUTS = {"churn": ("recency_days", "frequency", "account_status", "is_churned")}

@@ -277,14 +277,10 @@ FROM risk GROUP BY ALL"""
 
 def gold_features(inp: Inputs) -> DataFrame:
     """The gold shopper table with the churn label columns."""
-    exposed = (inp.exposures.filter(F.col("customer_id").isNotNull())
-               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_exposed")))
-    ft = (inp.feature_table.join(exposed, "customer_id", "left")
-          .withColumn("total_campaigns_exposed", F.coalesce("_exposed", F.lit(0)).cast("long")).drop("_exposed"))
     lab = features.churn_label(F.col("account_status"), F.col("recency_days"), F.col("frequency"))
-    return (ft.withColumn("churn_label", lab)
-              .withColumn("churn_risk_category", features.churn_risk_category(F.col("churn_label"),
-                                                                               F.col("recency_days"))))
+    return (inp.feature_table.withColumn("churn_label", lab)
+            .withColumn("churn_risk_category", features.churn_risk_category(F.col("churn_label"),
+                                                                             F.col("recency_days"))))
 
 
 GOLD_COLUMNS = ["customer_id", "has_purchased", "recency_days", "frequency", "monetary_total",
@@ -294,7 +290,7 @@ GOLD_FEATURE_REFRESH_SQL = "WITH " + SHOPPER_RFM_CTE + "," + EVENTS_CTE + "," +
 ev AS (SELECT customer_id, count(*) AS event_count_30d FROM events_u
        WHERE event_day >= (SELECT max(event_day) FROM events_u) - INTERVAL 30 DAY GROUP BY customer_id),
 ex AS (SELECT customer_id, count(*) AS total_campaigns_exposed FROM exposures_u
-       WHERE customer_id IS NOT NULL GROUP BY customer_id)
+       WHERE customer_id IS NOT NULL AND campaign_id IS NOT NULL GROUP BY customer_id)
 SELECT customer_id, has_purchased, recency_days, frequency, monetary_total,
        coalesce(event_count_30d, 0) AS event_count_30d,
        coalesce(total_campaigns_exposed, 0) AS total_campaigns_exposed, churn_label, churn_risk_category

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import forecast as T
+from cartwheel.operators import sarima
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.sql import EXPOSURES_CTE
 from cartwheel.session import layer_path
@@ -78,6 +79,16 @@ def redemption_forecast(spark: SparkSession, data_dir: str, horizon: int = 8, ho
     return publish_table(fc, layer_path(spark, "gold", "redemption_forecast"))
 
 
+def sarima_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal ARIMA forecasts per channel by the orders of lowest AIC: 26 weeks and 6 months ahead."""
+    inp = Inputs(spark, data_dir)
+    weekly = sarima.sarima_search(_series(inp, "week"), ["grain", "channel"], sarima.WEEKLY_ORDERS, season=52,
+                                  horizon=26, freq="week")
+    monthly = sarima.sarima_search(_series(inp, "month"), ["grain", "channel"], sarima.MONTHLY_ORDERS, season=12,
+                                   horizon=6, freq="month")
+    return publish_table(weekly.unionByName(monthly), layer_path(spark, "gold", "redemption_sarima"))
+
+
 REDEMPTION_SERIES_SQL = "WITH " + EXPOSURES_CTE + """,
 conv AS (SELECT r.response_date, r.response_value, coalesce(e.channel, 'unknown') AS channel
          FROM responses_u r LEFT JOIN exposures_u e USING (exposure_id) WHERE r.response_type = 'Purchase'),

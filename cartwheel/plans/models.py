@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,8 @@ from cartwheel.plans import customers
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.monitoring import activity_30d, quarter_end_moments
 from cartwheel.session import layer_path, path_exists
-from cartwheel.sources.tables import write_table
+from cartwheel.sources.storage import materialize
+from cartwheel.sources.tables import publish_table, write_table
 
 MODEL_VERSION = "churn-gbt-1"
 
@@ -139,6 +139,35 @@ def features_before(inp: Inputs, cutoff) -> DataFrame:
     return j.fillna(0, subset=num)
 
 
+def write_holdout_auc(scored: DataFrame, name: str) -> None:
+    """Write the AUC of holdout rows (``label``, ``probability_1``) to a metrics table."""
+    auc = E.roc_auc(scored.select("label", F.col("probability_1").alias("score")))
+    write_table(auc, layer_path(scored.sparkSession, "gold", name))
+
+
+def point_in_time_churn_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a small forest on observed churn, from purchases known before each observation, and score them all.
+
+    A fifth of the shoppers, with all their observations, is held out for the AUC in the metrics table.
+    """
+    inp = Inputs(spark, data_dir)
+    outcomes = inp.raw("churn_outcomes")
+    shoppers = outcomes.select("customer_id", F.lit(0).alias("_class")).distinct()
+    held_out = E.stratified_split(shoppers, "_class", "customer_id").select(
+        "customer_id", (F.col("split") == "test").alias("is_holdout"))
+    data = materialize(FT.purchases_before(outcomes, inp.purchases).join(held_out, "customer_id")
+                       .withColumn("label", F.col("is_churned").cast("double")))
+    model = M.fit(M.forest(M.POINT_IN_TIME_FEATURES, num_trees=10, max_depth=3, scale=False),
+                  data.filter(~F.col("is_holdout")))
+    model.write().overwrite().save(layer_path(spark, "models", "point_in_time_churn"))
+    scored = M.score(model, data)
+    write_holdout_auc(scored.filter("is_holdout"), "point_in_time_churn_metrics")
+    return publish_table(
+        scored.select("customer_id", "event_timestamp", "is_churned", *M.POINT_IN_TIME_FEATURES, "is_holdout",
+                      F.col("probability_1").alias("churn_probability")),
+        layer_path(spark, "gold", "point_in_time_churn_scores"))
+
+
 def _as_of(inp: Inputs):
     return inp.purchases.agg(F.max("transaction_day")).first()[0]
 
@@ -156,6 +185,7 @@ def propensity_scoring(spark: SparkSession, data_dir: str, days: int = 30) -> Da
     model = M.fit(M.gbt(M.PROPENSITY_FEATURES), data.filter(F.col("split") == "train"))
     model.write().overwrite().save(layer_path(spark, "models", "propensity"))
     s = M.score(model, data)
+    write_holdout_auc(s.filter(F.col("split") == "test"), "propensity_metrics")
     cat = F.when(F.col("probability_1") < 0.3, "Low").when(F.col("probability_1") < 0.7, "Medium").otherwise("High")
     out = s.select("customer_id", F.col("label").cast("int").alias("propensity_label"),
                    F.col("probability_1").alias("propensity_score"), cat.alias("propensity_category"))
@@ -181,7 +211,9 @@ def dormant_balance_activation(spark: SparkSession, data_dir: str, days: int = 3
     data = (bal.select("customer_id").join(feats, "customer_id").join(before, "customer_id", "left")
             .fillna(0, subset=["balance"]).fillna(9999, subset=["days_since_redemption"])
             .join(hits, "customer_id", "left").fillna(0.0, subset=["label"]))
-    model = M.fit(M.gbt(M.REDEMPTION_FEATURES), data)
+    train, test = hash_split(data, 0.8)
+    model = M.fit(M.gbt(M.REDEMPTION_FEATURES), train)
+    write_holdout_auc(M.score(model, test), "redemption_metrics")
     p = M.score(model, data).select("customer_id", F.col("probability_1").alias("redemption_probability"))
     pr = scores.activation_priority(bal.join(p, "customer_id"))
     out = pr.select("customer_id", "balance", "redemption_probability", "value_at_risk", "priority")
