@@ -87,18 +87,21 @@ def contexts(text: str, start: int) -> list[str]:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pattern-instance edges: (pattern, kind, instance, seed)."""
+    """Pattern-instance edges: (pattern, kind, instance, seed), how often each occurs, and how often without a gap."""
     for part in text_slices(batches, "text"):
-        rows = set()
+        rows, joined = Counter(), Counter()
         for text in part.column("text").to_pylist():
             seeds = base_spans(text or "")
             for known, spans in ((True, seeds), (False, unseen_candidates(text or "", seeds))):
                 for kind, start, end in spans:
-                    rows.update((p, kind, text[start:end], known) for p in contexts(text, start))
-        columns = list(zip(*sorted(rows))) or [(), (), (), ()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.string(), pa.bool_()))],
-            ["pattern", "kind", "instance", "seed"])
+                    found = [(p, kind, text[start:end], known) for p in contexts(text, start)]
+                    rows.update(found)
+                    if found and not text[start - 1].isspace():
+                        joined.update(found)
+        columns = [*(zip(*rows) if rows else [()] * 4), list(rows.values()), [joined[r] for r in rows]]
+        types = (pa.string(), pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         ["pattern", "kind", "instance", "seed", "n", "joined"])
 
 
 class _Occurrences:
@@ -134,8 +137,10 @@ def learn_patterns(docs: DataFrame, text: str = "text", least_seeds: int = 5, co
     the patterns are broadcast.
     """
     texts = docs.select(F.col(text).alias("text"))
-    edges = materialize(texts.mapInArrow(_edges, "pattern string, kind string, instance string, seed boolean")
-                        .groupBy("pattern", "kind", "instance").agg(F.max("seed").alias("seed"), F.count("*").alias("n")))
+    edges = materialize(
+        texts.mapInArrow(_edges, "pattern string, kind string, instance string, seed boolean, n long, joined long")
+        .groupBy("pattern", "kind", "instance")
+        .agg(F.max("seed").alias("seed"), F.sum("n").alias("n"), F.sum("joined").alias("joined")))
     supported = (edges.filter("seed").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
                  .filter(F.col("seeds") >= least_seeds).orderBy(F.desc("seeds"), "pattern", "kind").limit(most_patterns))
     supported = materialize(supported)
@@ -143,7 +148,9 @@ def learn_patterns(docs: DataFrame, text: str = "text", least_seeds: int = 5, co
     if not names:
         return {}
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(names))
+    # A pattern that an identifier follows without a gap, as in "tel:030", is no word of its own there.
     times = (texts.mapInArrow(_Occurrences(shared), "pattern string, times long")
+             .unionByName(edges.filter("joined > 0").select("pattern", F.col("joined").alias("times")))
              .groupBy("pattern").agg(F.sum("times").alias("times")))
     graph = materialize(edges.join(F.broadcast(supported.join(times, "pattern")), ["pattern", "kind"]))
     belief = F.when(F.col("seed"), 1.0).otherwise(0.0)

@@ -43,6 +43,16 @@ def test_contexts_of_seeds_reveal_unseen_identifiers(documents):
     assert texts[50] == "Telephone: [PHONE] rings" and texts[51] == rows[21][1] and texts[52] is None
 
 
+def test_repeated_identifiers_count_each_time(documents):
+    rows = [(i, f"Telephone: +49 30 55512{i:02} rings", "s") for i in range(6)]
+    rows += [(100 + i, "Telephone: +49 30 5550000 rings", "s") for i in range(60)] + [(200, "Telephone: 030 5551299", "s")]
+    for parts in (1, 7):
+        patterns = learn_patterns(documents(rows, parts))
+        assert patterns["telephone:"] == "phone"
+    joined = [(i, t.replace(": ", ":"), s) for i, t, s in rows]
+    assert learn_patterns(documents(joined))["telephone:"] == "phone"
+
+
 def test_nothing_to_learn(documents, odd_texts):
     docs = documents([(i, t, "s") for i, t in enumerate(odd_texts)])
     assert learn_patterns(docs) == {} and learn_patterns(docs.limit(0)) == {}
