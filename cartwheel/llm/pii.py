@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -29,6 +32,10 @@ UNSEEN = (
 )
 DISGUISED = re.compile(r"[(\[]at[)\]]", re.I)
 WINDOW = 80
+#: Slots of the marks by which texts are searched for any number of patterns.
+SLOTS = 1 << 24
+#: Columns for the patterns of a text while they are joined to it.
+KEY, ANNOUNCED = "_text_key", "_announced"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -105,64 +112,71 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Occurrences:
-    """How often the texts have each of the given patterns, whatever follows."""
+    """How often the texts have each word and pair of words whose slot is marked, whatever follows.
 
-    def __init__(self, patterns: Broadcast):
-        self.patterns = patterns
+    The marks are of a fixed size and let all wanted patterns through, with a few others.
+    """
+
+    def __init__(self, marks: Broadcast):
+        self.marks = marks
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single = {p for p in self.patterns.value if " " not in p}
-        double = {p for p in self.patterns.value if " " in p}
-        starts, total = {p.split(" ")[0] for p in double}, Counter()
+        marks = self.marks.value
         for part in text_slices(batches, "text"):
+            single, double = Counter(), Counter()
             for text in part.column("text").to_pylist():
                 words = (text or "").lower().split()
-                present = set(words)
-                if not present.isdisjoint(single):
-                    total.update(w for w in words if w in single)
-                if not present.isdisjoint(starts):
-                    total.update(p for a, b in zip(words, words[1:]) if a in starts and (p := f"{a} {b}") in double)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())],
-                                         ["pattern", "times"])
+                single.update(words)
+                double.update(zip(words, words[1:]))
+            times = {w: n for w, n in single.items() if marks[crc32(w.encode()) % SLOTS]}
+            times.update((p, n) for (a, b), n in double.items() if marks[crc32((p := f"{a} {b}").encode()) % SLOTS])
+            yield pa.RecordBatch.from_arrays([pa.array(list(times), pa.string()), pa.array(list(times.values()), pa.int64())],
+                                             ["pattern", "times"])
 
 
 def learn_patterns(docs: DataFrame, text: str = "text", least_seeds: int = 5, confidence: float = 0.5,
-                   rounds: int = 3, most_patterns: int = 50_000) -> dict[str, str]:
+                   rounds: int = 3, most_broadcast: int = 50_000) -> dict[str, str] | DataFrame:
     """Lexical patterns that announce a kind of identifier, as pattern to kind.
 
     The base patterns give seeds, and the words in front of them the lexical patterns.  A pattern's confidence is the
     belief in what follows it, over all its occurrences in the corpus; an unseen instance is believed as much as the
     best pattern that leads to it.  Both are computed in turns over the graph of patterns and instances.  Only patterns
-    with ``least_seeds`` different seeds are in it; of more than ``most_patterns`` those with most seeds are kept, as
-    the patterns are broadcast.
+    with ``least_seeds`` different seeds are in it.  Up to ``most_broadcast`` patterns are broadcast and returned as a
+    dictionary; more are joined and returned as a table (pattern, kind).
     """
     texts = docs.select(F.col(text).alias("text"))
     edges = materialize(
         texts.mapInArrow(_edges, "pattern string, kind string, instance string, seed boolean, n long, joined long")
         .groupBy("pattern", "kind", "instance")
         .agg(F.max("seed").alias("seed"), F.sum("n").alias("n"), F.sum("joined").alias("joined")))
-    supported = (edges.filter("seed").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
-                 .filter(F.col("seeds") >= least_seeds).orderBy(F.desc("seeds"), "pattern", "kind").limit(most_patterns))
-    supported = materialize(supported)
-    names = sorted({r.pattern for r in supported.collect()})
-    if not names:
+    supported = materialize(edges.filter("seed").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
+                            .filter(F.col("seeds") >= least_seeds))
+    number = supported.count()
+    if not number:
         return {}
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(names))
+    small = F.broadcast if number <= most_broadcast else lambda table: table
+    marks = np.zeros(SLOTS, bool)
+    slots = supported.select((F.crc32(F.col("pattern").cast("binary")) % SLOTS).cast("int").alias("slot")).distinct()
+    marks[slots.toArrow().column("slot").to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
     # A pattern that an identifier follows without a gap, as in "tel:030", is no word of its own there.
     times = (texts.mapInArrow(_Occurrences(shared), "pattern string, times long")
              .unionByName(edges.filter("joined > 0").select("pattern", F.col("joined").alias("times")))
              .groupBy("pattern").agg(F.sum("times").alias("times")))
-    graph = materialize(edges.join(F.broadcast(supported.join(times, "pattern")), ["pattern", "kind"]))
+    graph = materialize(edges.join(small(supported.join(times, "pattern")), ["pattern", "kind"]))
     belief = F.when(F.col("seed"), 1.0).otherwise(0.0)
     scored = graph.withColumn("belief", belief)
     for _ in range(rounds):
         patterns = materialize(scored.groupBy("pattern", "kind").agg(
             F.least(F.lit(1.0), F.sum(F.col("belief") * F.col("n")) / F.first("times")).alias("confidence")))
-        best = (graph.join(F.broadcast(patterns), ["pattern", "kind"]).groupBy("kind", "instance")
+        best = (graph.join(small(patterns), ["pattern", "kind"]).groupBy("kind", "instance")
                 .agg(F.max("confidence").alias("best")))
         scored = graph.join(best, ["kind", "instance"]).withColumn("belief", F.greatest(belief, F.col("best")))
-    return {r.pattern: r.kind for r in patterns.filter(F.col("confidence") >= confidence)
-            .orderBy("confidence", "pattern", "kind").collect()}
+    trusted = materialize(patterns.filter(F.col("confidence") >= confidence).groupBy("pattern")
+                          .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind")))
+    if number > most_broadcast and trusted.count() > most_broadcast:
+        return trusted
+    return {r.pattern: r.kind for r in trusted.collect()}
 
 
 def added_spans(text: str, base: list[tuple[str, int, int]], patterns: dict[str, str]) -> list[tuple[str, int, int]]:
@@ -172,22 +186,53 @@ def added_spans(text: str, base: list[tuple[str, int, int]], patterns: dict[str,
     return [s for s in unseen_candidates(text, base) if any(patterns.get(p) == s[0] for p in contexts(text, s[1]))]
 
 
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The patterns in front of what may be an unseen identifier of some kind, with the key of their text."""
+    for part in text_slices(batches, "text"):
+        rows = {(key, p, kind) for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()) if text
+                for kind, start, _ in unseen_candidates(text, base_spans(text)) for p in contexts(text, start)}
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*rows) if rows else [()] * 3)],
+                                         ["key", "pattern", "kind"])
+
+
+def _with_announced(docs: DataFrame, patterns: DataFrame, text: str) -> DataFrame:
+    """The documents, each with those of the patterns that stand in its text before a possible identifier."""
+    key = F.sha2(F.col(text).cast("binary"), 256)
+    found = docs.select(key.alias("key"), F.col(text).alias("text")).mapInArrow(
+        _contexts, "key string, pattern string, kind string").distinct()
+    announced = (found.join(patterns, ["pattern", "kind"]).groupBy(F.col("key").alias(KEY))
+                 .agg(F.collect_list(F.struct("pattern", "kind")).alias(ANNOUNCED)))
+    return docs.withColumn(KEY, key).join(announced, KEY, "left").select(*[f"`{c}`" for c in docs.columns], ANNOUNCED)
+
+
+def _patterns_by_text(part: pa.RecordBatch, shared: Broadcast | None) -> Iterator[dict[str, str]]:
+    """The patterns to look for in each text: the shared ones, or the text's own."""
+    if shared is not None:
+        return repeat(shared.value, len(part))
+    return ({p["pattern"]: p["kind"] for p in own or ()} for own in part.column(ANNOUNCED).to_pylist())
+
+
+def _prepare(docs: DataFrame, patterns: dict[str, str] | DataFrame, text: str) -> tuple[DataFrame, Broadcast | None]:
+    if isinstance(patterns, dict):
+        return docs, docs.sparkSession.sparkContext.broadcast(patterns)
+    return _with_announced(docs, patterns, text), None
+
+
 class _Find:
     """Base and added spans of each text, sorted by kind and start."""
 
-    def __init__(self, patterns: Broadcast):
+    def __init__(self, patterns: Broadcast | None):
         self.patterns = patterns
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = self.patterns.value
         for part in text_slices(batches, "text"):
             base, added = [], []
-            for text in part.column("text").to_pylist():
+            for text, patterns in zip(part.column("text").to_pylist(), _patterns_by_text(part, self.patterns)):
                 spans = base_spans(text or "")
                 base.append(as_rows(spans))
                 added.append(as_rows(added_spans(text or "", spans, patterns)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(base, SPANS), pa.array(added, SPANS)],
-                                             [*part.schema.names[:-1], "base", "added"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(base, SPANS), pa.array(added, SPANS)],
+                                             ["doc_id", "base", "added"])
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -198,33 +243,34 @@ def as_rows(spans: list[tuple[str, int, int]]) -> list[dict]:
     return [dict(zip(("kind", "start", "end"), s)) for s in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))]
 
 
-def find_personal_data(docs: DataFrame, patterns: dict[str, str], doc_id: str = "doc_id",
+def find_personal_data(docs: DataFrame, patterns: dict[str, str] | DataFrame, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
     """Where each whole text holds personal data: doc_id, base and added spans (kind, start, end) in code points.
 
     ``base`` has the matches of the four base patterns; ``added`` has identifiers that only their context gives away.
     A null text is empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+    texts, shared = _prepare(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), patterns, "text")
+    return texts.mapInArrow(
         _Find(shared), f"doc_id {docs.schema[doc_id].dataType.simpleString()}, base {SPANS_SQL}, added {SPANS_SQL}")
 
 
-def mask_personal_data(docs: DataFrame, patterns: dict[str, str], text: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, patterns: dict[str, str] | DataFrame, text: str = "text") -> DataFrame:
     """The documents with every span of personal data replaced by its kind in brackets; other columns as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+    texts, shared = _prepare(docs, patterns, text)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(_Mask(shared, text), kinds)
+    return texts.mapInArrow(_Mask(shared, text), kinds)
 
 
 class _Mask:
-    def __init__(self, patterns: Broadcast, column: str):
+    def __init__(self, patterns: Broadcast | None, column: str):
         self.patterns, self.column = patterns, column
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, self.column):
-            texts = [t and masked(t, (base := base_spans(t)) + added_spans(t, base, self.patterns.value))
-                     for t in part.column(self.column).to_pylist()]
+            texts = [t and masked(t, (base := base_spans(t)) + added_spans(t, base, patterns)) for t, patterns in
+                     zip(part.column(self.column).to_pylist(), _patterns_by_text(part, self.patterns))]
+            part = part.select([name for name in part.schema.names if name != ANNOUNCED])
             place = part.schema.get_field_index(self.column)
             yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
 

@@ -53,6 +53,19 @@ def test_repeated_identifiers_count_each_time(documents):
     assert learn_patterns(documents(joined))["telephone:"] == "phone"
 
 
+def test_no_pattern_is_lost_where_they_are_too_many_to_broadcast(documents):
+    rows = [(i, f"see +49 30 55512{i:02} or see x and see y. Telephone: +49 30 55513{i:02}", "s") for i in range(9)]
+    rows += [(20 + i, f"see +49 30 55514{i:02} or see x, see y. Mobile: +49 30 55515{i:02}", "s") for i in range(6)]
+    rows += [(50, "Telephone: 030 5551299 rings", "s"), (51, "Mobile: 030 5551298 rings", "s"), (52, None, "s")]
+    docs = documents(rows * 2)
+    few, many = learn_patterns(docs), learn_patterns(docs, most_broadcast=1)
+    assert {r.pattern: r.kind for r in many.collect()} == few and {"telephone:", "mobile:"} <= few.keys()
+    for use in (find_personal_data, mask_personal_data):
+        assert sorted(map(str, use(docs, many).collect())) == sorted(map(str, use(docs, few).collect()))
+    texts = {r.doc_id: r.text for r in mask_personal_data(docs, many).collect()}
+    assert texts[50] == "Telephone: [PHONE] rings" and texts[51] == "Mobile: [PHONE] rings" and texts[52] is None
+
+
 def test_nothing_to_learn(documents, odd_texts):
     docs = documents([(i, t, "s") for i, t in enumerate(odd_texts)])
     assert learn_patterns(docs) == {} and learn_patterns(docs.limit(0)) == {}
