@@ -26,6 +26,8 @@ GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))
 DECAY = 0.5
 SLOTS = 1 << 20
 MOST_LETTERS = 24
+#: Length of the windows over longer runs, and how far apart they begin.
+WINDOW, STEP = 8, 2
 
 
 def clean_words(text: str) -> set[str]:
@@ -36,13 +38,35 @@ def clean_words(text: str) -> set[str]:
     return words
 
 
-def letters(word: str) -> str:
-    """A word's letters alone, with look-alike signs read as letters unless the word is a number."""
+def pieces(word: str) -> dict[tuple[int, int], str]:
+    """What is scored of a run of characters without white space, by its place among the run's letters.
+
+    These are the letters alone, and the parts between other signs.  Look-alike signs are read as letters unless the
+    run is a number.  Of more than MOST_LETTERS letters there are overlapping windows instead.
+    """
+    parts = [word]
     if not word.isalpha():
         if any(c.isalpha() for c in word):
             word = word.strip(".,;:!?\"'()").translate(LOOKALIKES)
-        word = NOT_LETTERS.sub("", word)
-    return word[:MOST_LETTERS]
+        parts = [p for p in NOT_LETTERS.split(word) if p]
+    whole, spans, start = "".join(parts), [], 0
+    for part in parts:
+        if 2 < len(part) <= MOST_LETTERS:
+            spans.append((start, start + len(part)))
+        start += len(part)
+    if len(whole) <= MOST_LETTERS:
+        spans.append((0, len(whole)))
+    else:
+        spans += [(at, min(at + WINDOW, len(whole))) for at in range(0, len(whole) - WINDOW + STEP, STEP)]
+    return {(a, b): whole[a:b] for a, b in spans}
+
+
+def worst_two(found: dict[tuple[int, int], float]) -> list[float]:
+    """The highest margin of a run's pieces, and the highest of those that do not overlap that one."""
+    if len(found) < 2:
+        return list(found.values())
+    (start, end), first = max(found.items(), key=lambda x: x[1])
+    return [first, *sorted(m for (a, b), m in found.items() if b <= start or a >= end)[-1:]]
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +135,7 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 4
     present machine as positive examples, clean texts name theirs as negative ones, and the machine is fitted again on
     the words' Nystroem features.  Without examples of both labels every text scores 0.
     """
-    bags = [sorted({w for w in map(letters, clean_words(t)) if len(w) > 2}) for t, _ in examples]
+    bags = [sorted({p for w in clean_words(t) for p in pieces(w).values() if len(p) > 2}) for t, _ in examples]
     labels = np.array([y for _, y in examples])
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(np.zeros(SLOTS, np.float32), 0.0, 0.0, -30.0)
@@ -203,16 +227,20 @@ class _Score:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = self.model.value
         known: set[str] = set()
-        suspicious: dict[str, float] = {}
+        suspicious: dict[str, list[float]] = {}
         for part in text_slices(batches, "text"):
             bags = [clean_words(t or "") for t in part.column("text").to_pylist()]
             if len(known) > self.most_words:
                 known.clear()
             new = list(set().union(*bags).difference(known))
             known.update(new)
-            suspicious.update((w, m) for w, m in zip(new, model.word_margins([letters(w) for w in new]).tolist())
-                              if m > self.least)
-            margins = np.array([text_margin([suspicious[w] for w in bag & suspicious.keys()]) for bag in bags])
+            found = [(w, place, piece) for w in new for place, piece in pieces(w).items()]
+            worst: dict[str, dict[tuple[int, int], float]] = {}
+            for (word, place, _), margin in zip(found, model.word_margins([piece for *_, piece in found]).tolist()):
+                if margin > self.least:
+                    worst.setdefault(word, {})[place] = margin
+            suspicious.update((w, worst_two(margins)) for w, margins in worst.items())
+            margins = np.array([text_margin([m for w in bag & suspicious.keys() for m in suspicious[w]]) for bag in bags])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.probability(margins))],
                                              ["doc_id", "score"])
 

@@ -30,6 +30,24 @@ def test_toxicity_catches_gapped_insults_and_leaves_clean_texts(documents, odd_t
     assert all(s < 0.5 for i, s in scores.items() if i >= 200)
 
 
+def toxicity_of(documents, insults, texts):
+    """Scores of texts under a model learned from prose with two of the insults in each toxic text."""
+    draw = random.Random(4)
+    examples = [(prose(draw), 0) for _ in range(150)]
+    examples += [(" ".join([prose(draw), *draw.sample(insults, 2)]), 1) for _ in range(60)]
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    scored = toxicity.score_toxicity(documents(rows), toxicity.train(examples)).collect()
+    return [r.score for r in sorted(scored, key=lambda r: r.doc_id)]
+
+
+def test_insults_far_into_a_run_without_spaces_are_found(documents):
+    draw = random.Random(8)
+    insults = ["numbskull", "dimwitted", "blockhead", "nitwitted"]  # made up for the test
+    runs = [sign.join([*prose(draw, 20).split(), *draw.sample(insults, 2)]) for sign in "/-.," for _ in range(5)]
+    scores = toxicity_of(documents, insults, runs + [sign.join(prose(draw, 20).split()) for sign in "/-.," for _ in range(5)])
+    assert all(s >= 0.5 for s in scores[:20]) and all(s < 0.5 for s in scores[20:])
+
+
 def test_quality_is_learned_from_the_look_of_texts(documents, odd_texts):
     draw = random.Random(6)
     spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: t.replace(" ", "### "),
