@@ -136,8 +136,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The main text of one page, a block a line.
 
     Each block's characters per tag are smoothed over its neighbours.  Blocks at or above half the mean ratio form
-    clusters, and the container that holds most of the clustered text is the content region.  All of the region's blocks
-    are returned, short ones too; boilerplate elements never give blocks.  A null or empty page, and one that has nothing
+    clusters.  Where article and main elements hold at least half of the clustered text, they are the content region,
+    each as a whole; else it is the smallest container around all clusters.  All of the region's blocks are returned,
+    short ones too; boilerplate elements never give blocks.  A null or empty page, and one that has nothing
     but boilerplate, gives an empty text.  Elements left open and stray end tags do no harm.
     """
     parser = PageParser()
@@ -149,15 +150,12 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     sizes = np.array([len(b.text) for b in blocks], float)
     ratios = smooth(sizes / np.array([max(1, b.tags) for b in blocks]), sigma)
     clustered = ratios >= ratios.mean() / 2
-    held: dict[int, float] = {}
-    for block, size, within in zip(blocks, sizes, clustered):
-        if within:
-            for number in block.path:
-                held[number] = held.get(number, 0.0) + size
-    total = sizes[clustered].sum()
-    # The innermost container with most of the text; an article or main element needs only half of it.
-    region = max((n for n, size in held.items()
-                  if size >= (0.5 if parser.names[n] in ("article", "main") else 0.8) * total), default=None)
+    # The outermost article or main element around each block.
+    whole = [next((n for n in b.path if parser.names[n] in ("article", "main")), None) for b in blocks]
+    inside = np.array([n is not None for n in whole])
+    if sizes[clustered & inside].sum() >= sizes[clustered].sum() / 2:
+        return "\n".join(b.text for b, within in zip(blocks, inside) if within)
+    region = max(set.intersection(*[set(b.path) for b, within in zip(blocks, clustered) if within]), default=None)
     return "\n".join(b.text for b in blocks if region is None or region in b.path)
 
 

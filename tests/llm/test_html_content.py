@@ -14,6 +14,12 @@ PARAGRAPH = "A long paragraph about the river, its stones and the people who liv
      f"<div class=sidebar>Other</div></div>", f"Head\n{PARAGRAPH}\n{PARAGRAPH}"),
     (f"<article><p>one\n <b>two<br>three</b>\t&eacute;&#33;</p><ul><li>a<li>b</ul></i></article>", "one two three é!\na\nb"),
     (f"<article><aside>ad</aside><form>Name <input></form><p>{PARAGRAPH}<!-- no --></article>", PARAGRAPH),
+    (f"<article><h1>Head</h1><p>Lead</p><div class=body><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></article>",
+     f"Head\nLead\n{PARAGRAPH}\n{PARAGRAPH}"),
+    ("<article><section>" + f"<p>{PARAGRAPH}</p>" * 6 + f"</section><section><p>{PARAGRAPH}</p></section></article><div>x</div>",
+     "\n".join([PARAGRAPH] * 7)),
+    ("<div><div>" + f"<p>{PARAGRAPH}</p>" * 6 + f"</div><div><p>{PARAGRAPH}</p></div></div>", "\n".join([PARAGRAPH] * 7)),
+    (f"<article><p>{PARAGRAPH}</p></article><article><p>{PARAGRAPH}</p></article>", f"{PARAGRAPH}\n{PARAGRAPH}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
