@@ -21,13 +21,16 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELLED = re.compile(r"(?<!\S)\w(?:[\s.*_-]{1,2}\w){3,}(?!\S)")
 MAY_BE_SPELLED = re.compile(r"\w[\s.*_-]{1,2}\w[\s.*_-]{1,2}\w[\s.*_-]{1,2}\w\b")  # much faster to rule out
-#: Places of a subsequence's four letters after its first one, each with at most one letter left out in all.
-GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))
+#: Places of a subsequence's letters after its first one, each with at most one letter left out in all.  Those of three
+#: letters are what a short word still has in common with itself when a letter is put in.
+GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4), (1, 2), (2, 3), (1, 3))
 DECAY = 0.5
 SLOTS = 1 << 20
 MOST_LETTERS = 24
 #: Length of the windows over longer runs, and how far apart they begin.
 WINDOW, STEP = 8, 2
+#: Altered copies of each bad word among the examples.
+ALTERED = 6
 
 
 def clean_words(text: str) -> set[str]:
@@ -70,7 +73,7 @@ def worst_two(found: dict[tuple[int, int], float]) -> list[float]:
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and weight of every gapped subsequence of four letters, for each word (a row); unused places weigh 0.
+    """Slot and weight of every gapped subsequence of three or four letters, for each word (a row); unused places weigh 0.
 
     The weight is DECAY for each letter left out, and each row has unit length, so that the product of two rows is the
     normalised subsequence kernel of the two words.  A word's edges count as letters.
@@ -88,7 +91,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             value = value * np.uint64(0x9E3779B97F4A7C15) + codes[:, place:place + count]
         value ^= value >> np.uint64(29)
         slots.append((value * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(44))
-        weights.append((codes[:, places[-1]:] > 0) * DECAY ** (places[-1] - 3))
+        weights.append((codes[:, places[-1]:] > 0) * DECAY ** (places[-1] - len(places)))
     if not slots:
         return np.zeros((len(words), 1), np.int64), np.zeros((len(words), 1))
     slot, weight = np.concatenate(slots, axis=1).astype(np.int64), np.concatenate(weights, axis=1).astype(float)
@@ -127,7 +130,7 @@ def text_margin(margins: list[float]) -> float:
     return 0.4 * first + 0.6 * second
 
 
-def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 4, seed: int = 0) -> ToxicityModel:
+def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6, seed: int = 0) -> ToxicityModel:
     """Learn which words make labelled texts toxic.
 
     A text's label does not say which of its words are to blame.  Landmarks are the words whose subsequences are much
@@ -140,6 +143,7 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 4
     if not len(labels) or labels.min() == labels.max():
         return ToxicityModel(np.zeros(SLOTS, np.float32), 0.0, 0.0, -30.0)
     vocabulary = sorted(set().union(*bags))
+    alphabet = sorted(set().union(*vocabulary))
     index = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.array([index[w] for w in bag], np.int64) for bag in bags]
     seen = np.zeros((2, SLOTS))
@@ -164,20 +168,21 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 4
     good, trusted = np.zeros(0, np.int64), False
     for _ in range(rounds):
         # Clean words stay examples once named; else the machine would forget them.
-        good = np.union1d(good, [i for bag, y in zip(bags, labels) if not y for i in bag[np.argsort(-margins[bag])[:3]]])
+        good = np.union1d(good, [i for bag, y in zip(bags, labels) if not y for i in bag[np.argsort(-margins[bag])[:8]]])
         good = good.astype(np.int64)
         worst = np.unique([i for bag, y in zip(bags, labels) if y for i in bag[np.argsort(-margins[bag])[:2]]])
         # A word that few toxic texts have, and that resembles no bad word so far, is there by chance.
         worst = np.setdiff1d(worst[(toxic_texts[worst] >= support) | (trusted & (margins[worst] > 0.5))], good).astype(np.int64)
-        # Each bad word also comes with a letter put in somewhere, as in attempts to get past filters.
+        # Each bad word also comes with a letter put in at several places, as in attempts to get past filters.
         bad_words = [vocabulary[i] for i in worst]
-        gapped = [w[:at] + "x" + w[at:] for w in bad_words for at in [int(draw.integers(1, len(w)))]]
+        gapped = [w[:at] + alphabet[int(draw.integers(len(alphabet)))] + w[at:] for w in bad_words
+                  for at in draw.integers(1, len(w), ALTERED).tolist()]
         words = [*bad_words, *gapped, *[vocabulary[i] for i in good]]
-        signs = np.repeat([1.0, -1.0], [2 * len(worst), len(good)])
+        signs = np.repeat([1.0, -1.0], [(1 + ALTERED) * len(worst), len(good)])
         features = chosen.kernel(words) @ root
         features = np.hstack([features, np.ones((len(words), 1))])
         every = np.arange(features.shape[1])
-        cost = np.where(signs > 0, len(good) / max(1, 2 * len(worst)), 1.0).clip(0.2, 5)
+        cost = np.where(signs > 0, len(good) / max(1, (1 + ALTERED) * len(worst)), 1.0).clip(0.2, 5) * np.where(signs > 0, 0.3, 1.0)
         weights = fit_hinge([(every, f) for f in features], signs, features.shape[1], cost, epochs=15, seed=seed)
         model = ToxicityModel(chosen.table(root @ weights[:-1]), float(weights[-1]), 1.0, 0.0)
         margins, trusted = model.raw_margins(vocabulary), True

@@ -48,6 +48,16 @@ def test_insults_far_into_a_run_without_spaces_are_found(documents):
     assert all(s >= 0.5 for s in scores[:20]) and all(s < 0.5 for s in scores[20:])
 
 
+def test_short_insults_with_a_letter_put_in_are_found(documents):
+    draw = random.Random(3)
+    insults = ["fzok", "quzzy", "jyfik", "zupfok", "bohux"]  # made up for the test
+    changed = lambda w: (at := draw.randint(1, len(w) - 1)) and w[:at] + draw.choice("abehknprsuxy") + w[at:]
+    texts = [" ".join([prose(draw), *map(changed, draw.sample(insults, 2))]) for _ in range(60)]
+    scores = toxicity_of(documents, insults, texts + [prose(draw) for _ in range(60)])
+    found = sum(s >= 0.5 for s in scores[:60])
+    assert found >= 54 and all(s < 0.5 for s in scores[60:]), found
+
+
 def test_quality_is_learned_from_the_look_of_texts(documents, odd_texts):
     draw = random.Random(6)
     spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: t.replace(" ", "### "),
