@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (exact_search, html_content, language_id, mixing, near_duplicates, packing, pii,
-                           quality_model, quality_rules, toxicity)
+from cartwheel.llm import (decontamination, exact_search, html_content, language_id, mixing, near_duplicates, packing,
+                           pii, quality_model, quality_rules, toxicity, vector_codes)
 from cartwheel.llm.labelled import labelled_sample
 
 #: Labelled texts of each class that a classifier learns from at most.
@@ -95,3 +95,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 1024."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what they lose."""
+    return vector_codes.encode_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat ten words or more of a benchmark item, and which items."""
+    found = decontamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

@@ -86,14 +86,15 @@ def compress_vectors(vectors: DataFrame, keep: tuple[str, ...] = ("vec_id",), ve
     usable = vectors.filter(F.size(vector) > 0).select(
         F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)]).alias("kept"), F.col(vector).alias("v"),
         F.col(vec_id).alias("id"))
-    first = usable.orderBy(F.col("id").asc_nulls_last(), "v").select("v").limit(entries).collect()
-    size = len(first[0].v) if first else parts
+    by_id = [F.col("id").asc_nulls_last(), "v"]
+    smallest = usable.orderBy(*by_id).select(F.size("v").alias("size")).first()
+    size = smallest.size if smallest else parts
+    usable = usable.filter(F.size("v") == size)
     width = -(-size // parts)
-    start = np.zeros((parts, sum(len(r.v) == size for r in first), width), np.int64)
-    for entry, row in enumerate([r.v for r in first if len(r.v) == size]):
-        start[:, entry] = _padded(np.array([row]), parts * width).reshape(parts, width)
+    first = np.array([r.v for r in usable.orderBy(*by_id).select("v").limit(entries).collect()], np.int64).reshape(-1, size)
+    start = _padded(first, parts * width).reshape(-1, parts, width).swapaxes(0, 1)
     kinds = f"kept array<{usable.schema['kept'].dataType.simpleString()}>"
-    blocks = usable.filter(F.size("v") == size).select("kept", "v").mapInArrow(
+    blocks = usable.select("kept", "v").mapInArrow(
         _Pack(parts, width), f"{kinds}, vectors binary, codes binary")
     books = start
     for _ in range(rounds if start.size else 0):
