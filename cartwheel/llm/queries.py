@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import (decontamination, exact_search, html_content, language_id, mixing, near_duplicates, packing,
-                           pii, quality_model, quality_rules, toxicity, vector_codes)
+                           phrases, pii, quality_model, quality_rules, toxicity, vector_codes)
 from cartwheel.llm.labelled import labelled_sample
 
 #: Labelled texts of each class that a classifier learns from at most.
@@ -108,3 +108,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def mine_document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents"))

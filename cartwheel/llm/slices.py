@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers: dict[int, np.ndarray] = {}
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 #: True for the bytes that separate words: space and \t to \r.
 IS_GAP = np.zeros(256, bool)
@@ -54,10 +54,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               is_gap: np.ndarray = IS_GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each text the index of its first word (with a final end)."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(IS_GAP[data], out=inside[:-1])
+    np.logical_not(is_gap[data], out=inside[:-1])
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     firsts = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -70,14 +71,17 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word: a polynomial in its bytes, from running sums, then mixed."""
+    """A 64-bit hash of each word: a polynomial in its bytes, from running sums, then mixed.
+
+    ``data`` may also hold the hashes of words; the results are then those of phrases.
+    """
     size = 1 << max(12, int(len(data)).bit_length())
-    if size not in _powers:
+    if not any(size <= held <= 64 * size for held in _powers):
         _powers.clear()
         up, down = np.full(size, _BASE), np.full(size, _INVERSE)
         up[0] = down[0] = 1
         _powers[size] = np.multiply.accumulate(up), np.multiply.accumulate(down)
-    up, down = _powers[size]
+    (up, down), = _powers.values()
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
