@@ -15,9 +15,11 @@ from cartwheel.llm.slices import mix, raw_text, text_slices, word_hashes, word_s
 from cartwheel.sources.storage import materialize
 
 #: Text read at once, and fingerprints held before they are counted.
-SLICE_BYTES, HELD = 8_000_000, 8_000_000
+SLICE_BYTES, HELD = 4_000_000, 5_000_000
 #: The filter of frequent fingerprints has 2**27 bits, 16 MB, whatever it holds.
 FILTER_BITS = 27
+#: Text whose fingerprints one task counts at a time.
+BUCKET_BYTES = 1 << 26
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -66,10 +68,14 @@ class _Words:
 
 
 class _Fingerprints:
-    """How often each fingerprint of phrases of ``counted`` + 1 to ``longest`` words occurs in a task's texts."""
+    """How often fingerprints of phrases of ``counted`` + 1 to ``longest`` words occur in a task's texts.
 
-    def __init__(self, longest: int, counted: int, frequent: Broadcast | None):
+    They go out in ``1 << spread`` buckets by their first bits, each with the next 32 bits, and counts of up to ``least``.
+    """
+
+    def __init__(self, longest: int, counted: int, frequent: Broadcast | None, spread: int, least: int):
         self.longest, self.counted, self.frequent = longest, counted, frequent
+        self.spread, self.least = spread, least
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -78,17 +84,36 @@ class _Fingerprints:
             held += [prints for n, _, prints in _Words(part).phrases(self.longest, self.counted, frequent)
                      if n > self.counted]
             if sum(map(len, held)) >= HELD:
-                yield from self._counts(held)
+                yield self._counts(held)
                 held = []
         if held:
-            yield from self._counts(held)
+            yield self._counts(held)
 
-    @staticmethod
-    def _counts(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def _counts(self, held: list[np.ndarray]) -> pa.RecordBatch:
         prints, times = np.unique(np.concatenate(held), return_counts=True)
-        for at in range(0, len(prints), 1 << 19):
-            yield pa.RecordBatch.from_arrays([pa.array(prints[at:at + (1 << 19)].view(np.int64)),
-                                              pa.array(times[at:at + (1 << 19)])], ["print", "times"])
+        buckets = np.arange(1 << self.spread)
+        ends = np.searchsorted(prints >> np.uint64(64 - self.spread), np.append(buckets, len(buckets)).astype(np.uint64))
+        columns = (prints >> np.uint64(32 - self.spread)).astype(np.uint32), enough(times, self.least)
+        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), *[pa.Array.from_buffers(
+            pa.binary(), len(buckets), [None, pa.py_buffer((ends * c.itemsize).astype(np.int32)), pa.py_buffer(c)])
+            for c in columns]], ["bucket", "prints", "times"])
+
+
+def enough(times: np.ndarray, least: int) -> np.ndarray:
+    """Counts cut at ``least``, in the smallest type that holds it: their sum still tells what reaches it."""
+    return np.minimum(times, least).astype(np.min_scalar_type(least))
+
+
+def frequent_bits(bucket: pa.Table, spread: int, least: int) -> pa.Table:
+    """The part of the filter that belongs to a bucket: a bit for each fingerprint counted ``least`` times or more."""
+    joined = lambda name, kind: np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
+    prints, times = joined("prints", np.uint32), joined("times", np.min_scalar_type(least))
+    order = np.argsort(prints, kind="stable")
+    prints, first = np.unique(prints[order], return_index=True)
+    total = np.add.reduceat(times[order], first, dtype=np.int64) if len(first) else first
+    bits = np.zeros(1 << FILTER_BITS - spread, bool)
+    bits[prints[total >= least] >> np.uint32(32 - FILTER_BITS + spread)] = True
+    return pa.table({"bucket": bucket.column("bucket")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
 class _Phrases:
@@ -104,7 +129,7 @@ class _Phrases:
                 continue
             names = dict(zip(part.column("lang_key").to_pylist(), part.column("lang").to_pylist()))
             keys, totals = np.unique(words.lang, return_counts=True)
-            yield self._rows(names, keys, pa.nulls(len(keys), pa.string()), 0, totals)
+            yield self._rows(names, keys, pa.nulls(len(keys), pa.string()), totals)
             for n, places, prints in words.phrases(self.longest, self.longest, self.frequent.value):
                 while len(places):
                     # Each fingerprint points to one of its occurrences; others count with it if they have its words.
@@ -115,15 +140,14 @@ class _Phrases:
                         same &= words.number[places + k] == words.number[own + k]
                     texts = [words.words.take(pa.array(words.number[shown + k])) for k in range(n)]
                     yield self._rows(names, words.lang[shown], pc.binary_join_element_wise(*texts, b" ").cast(pa.string()),
-                                     n, np.bincount(group[same], minlength=len(first)))
+                                     np.bincount(group[same], minlength=len(first)))
                     places, prints = places[~same], prints[~same]
 
     @staticmethod
-    def _rows(names: dict[int, str], langs: np.ndarray, phrases: pa.Array, words: int, times: np.ndarray) -> pa.RecordBatch:
+    def _rows(names: dict[int, str], langs: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([names[key] for key in langs.tolist()], pa.string()), phrases,
-             pa.array(np.full(len(langs), words, np.int32)), pa.array(times.astype(np.int64))],
-            ["lang", "phrase", "words", "times"])
+            [pa.array([names[key] for key in langs.tolist()], pa.string()), phrases, pa.array(times.astype(np.int64))],
+            ["lang", "phrase", "times"])
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4,
@@ -140,20 +164,24 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", lo
     """
     name = F.coalesce(F.col(lang), F.lit("und"))
     texts = docs.select(F.col(text).alias("text"), name.alias("lang"), F.xxhash64(name).alias("lang_key"))
-    bits, shared, counted = np.zeros(1 << FILTER_BITS - 3, np.uint8), None, 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spread = min(max(10, (size // BUCKET_BYTES).bit_length()), FILTER_BITS - 3)
+    bits, shared, counted = np.zeros((1 << spread, 1 << FILTER_BITS - 3 - spread), np.uint8), None, 0
+
+    def frequent(bucket: pa.Table) -> pa.Table:
+        return frequent_bits(bucket, spread, least)
+
     for upto in sorted({min(n, longest) for n in (1, 2, longest)}):
-        prints = (texts.select("text", "lang_key").mapInArrow(_Fingerprints(upto, counted, shared), "print long, times long")
-                  .groupBy("print").agg(F.sum("times").alias("times")).filter(F.col("times") >= least))
-        slot = F.shiftrightunsigned("print", 64 - FILTER_BITS) + 1
-        maps = (prints.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-        for row in maps.collect():
-            piece = np.frombuffer(row.bits, np.uint8)
-            bits[(row.bucket - 1) * len(piece):row.bucket * len(piece)] |= piece
-        shared, counted = docs.sparkSession.sparkContext.broadcast(bits.copy()), upto
-    return (texts.mapInArrow(_Phrases(longest, shared), "lang string, phrase string, words int, times long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
-            .filter((F.col("times") >= least) | (F.col("words") == 0)))
+        parts = texts.select("text", "lang_key").mapInArrow(_Fingerprints(upto, counted, shared, spread, least),
+                                                            "bucket int, prints binary, times binary")
+        for row in parts.groupBy("bucket").applyInArrow(frequent, "bucket int, bits binary").collect():
+            bits[row.bucket] |= np.frombuffer(row.bits, np.uint8)
+        shared, counted = docs.sparkSession.sparkContext.broadcast(bits.ravel().copy()), upto
+    return (texts.mapInArrow(_Phrases(longest, shared), "lang string, phrase string, times long")
+            .groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+            .filter((F.col("times") >= least) | F.col("phrase").isNull())
+            .select("lang", "phrase", F.when(F.col("phrase").isNull(), 0).otherwise(F.size(F.split("phrase", " "))).alias("words"),
+                    "times"))
 
 
 def mine_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30,
