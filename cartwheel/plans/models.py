@@ -82,8 +82,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     cm.save()
     write_table(cm.metrics(), layer_path(spark, "gold", "churn_model_metrics"))
     h = cm.holdout()
-    write_table(h, layer_path(spark, "gold", "churn_holdout_predictions"))
-    return spark.read.parquet(layer_path(spark, "gold", "churn_holdout_predictions")).select(
+    return publish_table(h, layer_path(spark, "gold", "churn_holdout_predictions")).select(
         "customer_id", "actual_churn", "predicted_churn", "churn_probability", "risk_category")
 
 
@@ -120,9 +119,7 @@ def weekly_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
            .select("customer_id", "churn_probability", "churn_prediction", "churn_risk_category",
                    F.col("value_score").alias("customer_value_score"), F.col("engagement").alias("engagement_score"),
                    F.current_date().alias("score_date"), F.lit(MODEL_VERSION).alias("model_version")))
-    path = layer_path(spark, "gold", "churn_scores")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return publish_table(out, layer_path(spark, "gold", "churn_scores"))
 
 
 def features_before(inp: Inputs, cutoff) -> DataFrame:
@@ -189,9 +186,7 @@ def propensity_scoring(spark: SparkSession, data_dir: str, days: int = 30) -> Da
     cat = F.when(F.col("probability_1") < 0.3, "Low").when(F.col("probability_1") < 0.7, "Medium").otherwise("High")
     out = s.select("customer_id", F.col("label").cast("int").alias("propensity_label"),
                    F.col("probability_1").alias("propensity_score"), cat.alias("propensity_category"))
-    path = layer_path(spark, "gold", "propensity_scores")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return publish_table(out, layer_path(spark, "gold", "propensity_scores"))
 
 
 def dormant_balance_activation(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -217,9 +212,7 @@ def dormant_balance_activation(spark: SparkSession, data_dir: str, days: int = 3
     p = M.score(model, data).select("customer_id", F.col("probability_1").alias("redemption_probability"))
     pr = scores.activation_priority(bal.join(p, "customer_id"))
     out = pr.select("customer_id", "balance", "redemption_probability", "value_at_risk", "priority")
-    path = layer_path(spark, "gold", "activation_priority")
-    write_table(out, path)
-    return spark.read.parquet(path)
+    return publish_table(out, layer_path(spark, "gold", "activation_priority"))
 
 
 def forest_table(inp: Inputs, lookback: int = 90) -> DataFrame:

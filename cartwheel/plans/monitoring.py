@@ -14,6 +14,7 @@ from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.sql import EVENTS_CTE, EXPOSURES_CTE, PURCHASES_CTE, SHOPPER_RFM_CTE, SHOPPERS_CTE
 from cartwheel.session import layer_path
 from cartwheel.sources.tables import append_snapshot
+from cartwheel.sources.versions import read_table
 
 
 def activity_30d(inp: Inputs) -> DataFrame:
@@ -74,11 +75,11 @@ def feature_profile(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
         snap_date = snap.first().snapshot_date
         prof = monitor.feature_profile(feats).withColumn("snapshot_date", F.lit(snap_date))
         path = layer_path(spark, "monitoring", "feature_profile_history")
-        append_snapshot(spark, prof, path)
+        append_snapshot(prof, path)
     finally:
         feats.unpersist()
     cols = ["feature_name", "mean", "stddev", "min", "p25", "median", "p75", "max", "snapshot_date"]
-    return spark.read.parquet(path).filter(F.col("snapshot_date") == F.lit(snap_date)).select(*cols)
+    return read_table(spark, path).filter(F.col("snapshot_date") == F.lit(snap_date)).select(*cols)
 
 
 FEATURE_PROFILE_SQL = "WITH " + SHOPPER_RFM_CTE + "," + EVENTS_CTE + """,
@@ -106,9 +107,9 @@ def performance_monitoring(spark: SparkSession, data_dir: str, scored: DataFrame
     day = feature_profile(spark, data_dir).first().snapshot_date
     for name, table in (("churn_calibration_history", monitor.churn_calibration(inp.churn_labels, scored)),
                         ("business_kpi_history", business_kpis(spark, data_dir))):
-        append_snapshot(spark, table.withColumn("snapshot_date", F.lit(day)), layer_path(spark, "monitoring", name))
+        append_snapshot(table.withColumn("snapshot_date", F.lit(day)), layer_path(spark, "monitoring", name))
     names = ("feature_profile_history", "churn_calibration_history", "business_kpi_history")
-    rows = [(name, day, spark.read.parquet(layer_path(spark, "monitoring", name))
+    rows = [(name, day, read_table(spark, layer_path(spark, "monitoring", name))
              .filter(F.col("snapshot_date") == F.lit(day)).count()) for name in names]
     return spark.createDataFrame(rows, "history string, snapshot_date date, records long")
 
@@ -153,7 +154,7 @@ def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     k = _kpis(inp)
     snap = features.latest_day(inp.purchases, "transaction_day", "snapshot_date")
-    append_snapshot(spark, k.crossJoin(F.broadcast(snap)), layer_path(spark, "monitoring", "kpi_history"))
+    append_snapshot(k.crossJoin(F.broadcast(snap)), layer_path(spark, "monitoring", "kpi_history"))
     return k
 
 

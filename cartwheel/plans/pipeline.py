@@ -18,7 +18,7 @@ from cartwheel.plans import customers
 from cartwheel.plans.inputs import Inputs
 from cartwheel.session import layer_path
 from cartwheel.sources.compact import compact_clustered
-from cartwheel.sources.tables import RAW_SCHEMAS, SOURCE_TABLES, read_raw, write_table
+from cartwheel.sources.tables import RAW_SCHEMAS, SOURCE_TABLES, publish_table, read_raw, write_table
 
 # Retention band per silver table; every other table must keep 99-100% of its rows.
 RETENTION_BANDS = {"purchases": (0.50, 0.70)}
@@ -33,14 +33,13 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the seven source tables unchanged (declared schemas) and report their sizes.
 
     Every table is read and checked for missing declared columns before anything
-    is written.  The landed copies are overwritten, so reruns are idempotent.
+    is written.  A rerun publishes the same tables again.
     """
     tables = {n: read_raw(spark, data_dir, n) for n in SOURCE_TABLES}
     rows = []
     for name, df in tables.items():
-        path = layer_path(spark, "raw", name)
-        write_table(df.withColumn("ingested_at", F.current_timestamp()), path)
-        rows.append((name, spark.read.parquet(path).count(), len(RAW_SCHEMAS[name].fields)))
+        landed = publish_table(df.withColumn("ingested_at", F.current_timestamp()), layer_path(spark, "raw", name))
+        rows.append((name, landed.count(), len(RAW_SCHEMAS[name].fields)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
@@ -60,28 +59,28 @@ def _silver_tables(inp: Inputs) -> dict[str, tuple[DataFrame, list[str]]]:
 def silver_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the seven raw tables into silver and report row retention per table.
 
-    Writes each silver table (with ``processed_at``) and returns one row per
-    table with rows in and out, retention and whether it lies in its band.
-
+    Writes each silver table (with ``processed_at``) and the report: one row per table
+    with rows in and out, retention and whether it lies in its band.
     """
-    inp = Inputs(spark, data_dir)
-    counts = []
-    for name, (df, parts) in _silver_tables(inp).items():
-        path = layer_path(spark, "silver", name)
-        write_table(df, path, parts)
-        written = spark.read.parquet(path)
-        counts.append((name, inp.raw(name).count(), written.count()))
-    report = quality.retention_report(spark, counts, RETENTION_BANDS)
-    return report
+    return _refresh_silver(Inputs(spark, data_dir))[0]
+
+
+def _refresh_silver(inp: Inputs) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The retention report and the silver tables, as written."""
+    tables = {name: publish_table(df, layer_path(inp.spark, "silver", name), parts)
+              for name, (df, parts) in _silver_tables(inp).items()}
+    counts = [(name, inp.raw(name).count(), table.count()) for name, table in tables.items()]
+    report = quality.retention_report(inp.spark, counts, RETENTION_BANDS)
+    return publish_table(report, layer_path(inp.spark, "monitoring", "silver_retention")), tables
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver refresh gated on retention and key nulls: raises listing every failure."""
-    report = silver_refresh_report(spark, data_dir)
+    report, tables = _refresh_silver(Inputs(spark, data_dir))
     failures = [f"retention {r.table_name}: {r.retention:.4f} rows_out/rows_in"
                 for r in report.filter(~F.col("passed")).collect()]
     for name, key in KEYS.items():
-        n = quality.null_check(spark.read.parquet(layer_path(spark, "silver", name)), [key], name).first().nulls
+        n = quality.null_check(tables[name], [key], name).first().nulls
         if n:
             failures.append(f"nulls {name}.{key}: {n}")
     quality.quality_gate(failures)
@@ -91,18 +90,15 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the gold shopper feature and churn label tables, gated on cardinality."""
     inp = Inputs(spark, data_dir)
-    gold = customers.gold_features(inp)
-    gold_path = layer_path(spark, "gold", "customer_features")
-    label_path = layer_path(spark, "gold", "churn_labels")
-    write_table(gold, gold_path)
-    written = spark.read.parquet(gold_path)
-    write_table(written.select("customer_id", "churn_label", "churn_risk_category", "recency_days", "frequency"),
-                label_path)
-    n_shoppers = inp.shoppers.count()
+    written = publish_table(customers.gold_features(inp), layer_path(spark, "gold", "customer_features"))
+    labels = publish_table(
+        written.select("customer_id", "churn_label", "churn_risk_category", "recency_days", "frequency"),
+        layer_path(spark, "gold", "churn_labels"))
+    distinct = F.count_distinct("customer_id")
+    n_shoppers = inp.raw("shoppers").agg(distinct).first()[0]
+    features = written.agg(F.count("*"), distinct).first()
     quality.quality_gate(quality.cardinality_check(n_shoppers, {
-        "customer_features": written.count(),
-        "customer_features distinct ids": written.select("customer_id").distinct().count(),
-        "churn_labels": spark.read.parquet(label_path).count()}))
+        "customer_features": features[0], "customer_features distinct ids": features[1], "churn_labels": labels.count()}))
     return written.select(*customers.GOLD_COLUMNS)
 
 
@@ -124,9 +120,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir, "purchases")
     q = quality.quarantine(raw).select("transaction_id", "customer_id", "product_id", "total_amount", "created_at",
                                        "quarantine_reason")
-    path = layer_path(spark, "quarantine", "purchases")
-    write_table(q, path)
-    return spark.read.parquet(path)
+    return publish_table(q, layer_path(spark, "quarantine", "purchases"))
 
 
 def row_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,3 +8,4 @@ from cartwheel.sources.tables import (
     append_snapshot,
     publish_table,
 )
+from cartwheel.sources.versions import read_table

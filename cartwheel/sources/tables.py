@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.sources import versions
+
 S, TS, D, L, DB, B = T.StringType(), T.TimestampType(), T.DateType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
 
@@ -86,32 +88,17 @@ def read_raw_tables(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) ->
     return {n: read_raw(spark, data_dir, n) for n in names}
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write a layered table as Parquet (overwrite by default), optionally partitioned.
-
-    Partitioned writes are rebalanced on the partition columns first: each
-    partition value goes to few writers (no flood of small files), and adaptive
-    execution splits an oversized value (a peak day) across several tasks.
-    """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Publish a layered table as Parquet and return the folder of the new version; earlier readers keep theirs."""
+    return versions.publish(df, path, partition_by)
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a layered table and return it as written, with its columns in their first order."""
-    return df.sparkSession.read.parquet(write_table(df, path, partition_by)).select(*df.columns)
-
+    written = df.sparkSession.read.schema(df.schema).parquet(write_table(df, path, partition_by))
+    return written.select(*[F.col(f"`{c}`") for c in df.columns])
 
-def append_snapshot(spark: SparkSession, df: DataFrame, path: str, snapshot_col: str = "snapshot_date") -> str:
-    """Append a dated snapshot to a history table, replacing any same-date snapshot.
 
-    The history is partitioned by the snapshot column and written with dynamic
-    partition overwrite, so a rerun for the same date replaces that date only.
-    """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(snapshot_col).parquet(path)
-    return path
+def append_snapshot(df: DataFrame, path: str, snapshot_col: str = "snapshot_date") -> None:
+    """Append a dated snapshot to a history table; a rerun for the same date replaces that date only."""
+    versions.publish(df, path, [snapshot_col], versions.PART)

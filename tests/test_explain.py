@@ -11,6 +11,7 @@ from cartwheel.operators import explain as X
 from cartwheel.operators import models as M
 from cartwheel.plans import explain, models
 from cartwheel.session import layer_path
+from cartwheel.sources.versions import read_table
 
 NAMES = ["a", "b", "c", "d"]
 
@@ -84,4 +85,4 @@ def test_jobs_explain_every_shopper(spark, sf001):
     assert top.customer_id.nunique() == 20 and len(top) == 20 * len(M.CHURN_FEATURES)
     last = top.groupby("customer_id").tail(1)
     assert (abs(1 / (1 + (-last.running_total).map(exp)) - last.probability) < 1e-9).all()
-    assert spark.read.parquet(layer_path(spark, "gold", "churn_contributions")).count() == out.count()
+    assert read_table(spark, layer_path(spark, "gold", "churn_contributions")).count() == out.count()

@@ -32,8 +32,9 @@ def test_profile_of_an_earlier_date_ignores_later_rows(spark, sf001):
 def test_silver_tables_are_written(spark, sf001):
     from cartwheel.plans import customers
     from cartwheel.session import layer_path
+    from cartwheel.sources.versions import read_table
 
     rows = customers.clean_transactions(spark, sf001).count()
-    written = spark.read.parquet(layer_path(spark, "silver", "purchases"))
+    written = read_table(spark, layer_path(spark, "silver", "purchases"))
     assert written.count() == rows and "processed_at" in written.columns
-    assert os.path.isdir(layer_path(spark, "silver", "purchases").removeprefix("file:") + "/year=2025")
+    assert any("/year=2025/" in f for f in written.inputFiles())

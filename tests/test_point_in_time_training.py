@@ -9,6 +9,7 @@ from cartwheel.operators import features as FT
 from cartwheel.plans import models
 from cartwheel.plans.sql import PURCHASES_CTE
 from cartwheel.session import layer_path
+from cartwheel.sources.versions import read_table
 from tests.oracle import compare
 
 FEATURES_SQL = "WITH " + PURCHASES_CTE + """,
@@ -45,4 +46,4 @@ def test_whole_shoppers_are_held_out(spark, sf001):
     assert abs(sides.filter("held").count() - 0.2 * sides.count()) <= 0.5
     equal = out.groupBy("recency_days", "frequency", "monetary_total", "monetary_avg")
     assert equal.agg(F.countDistinct("churn_probability").alias("n")).filter("n > 1").isEmpty()
-    assert spark.read.parquet(layer_path(spark, "gold", "point_in_time_churn_metrics")).first().auc > 0.5
+    assert read_table(spark, layer_path(spark, "gold", "point_in_time_churn_metrics")).first().auc > 0.5
