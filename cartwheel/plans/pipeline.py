@@ -43,7 +43,8 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
-def _silver_tables(inp: Inputs) -> dict[str, tuple[DataFrame, list[str]]]:
+def silver_tables(inp: Inputs) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The seven cleaned tables and the columns that each is partitioned by."""
     raw = inp.raw
     return {
         "shoppers": (clean.clean_customers(raw("shoppers"), processed_at=True), []),
@@ -68,7 +69,7 @@ def silver_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refresh_silver(inp: Inputs) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The retention report and the silver tables, as written."""
     tables = {name: publish_table(df, layer_path(inp.spark, "silver", name), parts)
-              for name, (df, parts) in _silver_tables(inp).items()}
+              for name, (df, parts) in silver_tables(inp).items()}
     counts = [(name, inp.raw(name).count(), table.count()) for name, table in tables.items()]
     report = quality.retention_report(inp.spark, counts, RETENTION_BANDS)
     return publish_table(report, layer_path(inp.spark, "monitoring", "silver_retention")), tables
