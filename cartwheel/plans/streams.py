@@ -11,20 +11,25 @@ from cartwheel.operators.models import CHURN_FEATURES, score as model_scores
 from cartwheel.plans import models
 from cartwheel.plans.inputs import Inputs
 from cartwheel.sources.tables import publish_table
+from cartwheel.sources.versions import read_table
 from cartwheel.streaming import changes, feed
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.read_feed_stream(spark, os.path.join(data_dir, "transaction_feed*.parquet"))
+
+
 def _pipeline(spark: SparkSession, data_dir: str, name: str, rules) -> feed.FeedPipeline:
-    """Take in what has arrived since the last call; the first call starts the stream."""
-    out, cp = feed.stream_folders(spark, name, data_dir)
-    p = feed.FeedPipeline(spark, out, os.path.join(cp, "ingest"), rules=rules)
-    p.run(feed.read_feed_stream(spark, os.path.join(data_dir, "transaction_feed*.parquet")))
+    """Take in and clean what has arrived since the last call; the first call starts the stream."""
+    p = feed.FeedPipeline(spark, *feed.stream_folders(spark, name, data_dir), rules=rules)
+    p.run(_feed(spark, data_dir))
     return p
 
 
 def stream_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed row once, parsed, with unparsable payloads kept as corrupt records."""
-    p = _pipeline(spark, data_dir, "ingest", feed.CLEAN_RULES)
+    p = feed.FeedPipeline(spark, *feed.stream_folders(spark, "ingest", data_dir))
+    p.ingest(_feed(spark, data_dir))
     return p.raw().select("feed_offset", "source_file", "transaction_id", "customer_id", "product_id",
                           "amount_text", "quantity", "transaction_date_text", "corrupt_record")
 
@@ -52,20 +57,18 @@ def streaming_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_daily_activity(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
-    """Per-shopper daily windows kept by a stateful streaming aggregate over the cleaned sink."""
+    """Per-shopper daily windows kept by a stateful streaming aggregate over the cleaned sink.
+
+    Each batch rewrites only the days that it has records for.
+    """
     p = _pipeline(spark, data_dir, "daily", feed.STRICT_RULES)
     silver_stream = spark.readStream.schema(feed.SILVER_SCHEMA).parquet(p.silver_path)
     agg = feed.daily_activity_stream(silver_stream, watermark)
     target = os.path.join(p.out, "daily_activity")
 
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    q = (agg.writeStream.outputMode("complete").foreachBatch(overwrite)
-         .option("checkpointLocation", os.path.join(os.path.dirname(p.cp), "daily"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(target)
+    (agg.writeStream.outputMode("update").foreachBatch(lambda batch, _: feed.merge_days(batch, target))
+     .option("checkpointLocation", os.path.join(p.cp, "daily")).trigger(availableNow=True).start().awaitTermination())
+    return read_table(spark, target).drop("day")
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
             F.current_timestamp().alias("scored_at")), log, batch_id)
 
     q = (spark.readStream.schema(feed.SILVER_SCHEMA).parquet(p.silver_path).writeStream.foreachBatch(score)
-         .option("checkpointLocation", os.path.join(os.path.dirname(p.cp), "score")).trigger(availableNow=True).start())
+         .option("checkpointLocation", os.path.join(p.cp, "score")).trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(log).select("transaction_id", "customer_id", "churn_probability", "risk_level")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS, WHOLE, PART = "_commits", "whole", "part"
 
@@ -55,6 +56,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(*parts.values()).drop("version")
 
 
+def merge(updates: DataFrame, path: str, keys: list[str], part: str) -> None:
+    """Insert or replace rows by ``keys`` in the table at ``path``, which is partitioned by ``part``.
+
+    Only partitions that ``updates`` has rows for are read and written again; all others keep their files.  A row must
+    stay in its partition.  Updates with the same key count once, and the first ones start the table.
+    """
+    updates = updates.dropDuplicates(keys)
+    if table_exists(updates.sparkSession, path):
+        touched = [r[0] for r in updates.select(part).distinct().collect()]
+        held = read_table(updates.sparkSession, path).filter(F.col(part).isin(touched))
+        updates = held.join(updates.select(*keys), keys, "left_anti").select(*updates.columns).unionByName(updates)
+    publish(updates, path, [part], PART)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(_committed(spark, path))
 

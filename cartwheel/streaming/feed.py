@@ -1,16 +1,14 @@
 """Ingest, validate and aggregate the JSON point-of-sale feed as a stream.
 
-The feed lands as files of ``(feed_offset, source_file, arrived_at, payload)``
-rows.  Each micro-batch is processed by ``foreachBatch``:
-
-* payloads are parsed with a declared schema; unparsable ones keep their text in
-  ``corrupt_record`` and are quarantined, never failed;
-* within a batch the first delivery (lowest feed_offset) of a transaction wins;
-  across batches, keys already in the sink are dropped (an anti-join on the
-  key column only, which the Parquet scan prunes to);
-* every output is written to a ``batch_id=N`` partition with dynamic partition
-  overwrite, so a batch replayed after a failure replaces its own output: with
-  the checkpoint this gives exactly-once results across restarts.
+The feed lands as files of ``(feed_offset, source_file, arrived_at, payload)`` rows.  Two streams work on it, each with
+a checkpoint of its own:
+
+* ingestion parses every payload with a declared schema and keeps it, unparsable text included, in a raw log;
+* cleaning reads that log, takes the first delivery of every transaction, and writes valid and quarantined records.
+
+Which transactions were seen is keyed state in Spark's state store, so a batch takes as long as its own rows need,
+however long the history is.  Every output of cleaning goes to a ``batch_id=N`` partition with dynamic partition
+overwrite: a batch replayed after a failure replaces its own output, and with the checkpoint that is exactly-once.
 """
 
 from __future__ import annotations
@@ -23,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark.errors import AnalysisException
-
 from cartwheel.operators.quality import QualityGateError
 from cartwheel.session import warehouse_dir
+from cartwheel.sources.versions import merge
 
 FEED_SCHEMA = "feed_offset long, source_file string, arrived_at timestamp, payload string"
 
@@ -77,12 +74,22 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         F.current_timestamp().alias("ingestion_timestamp"))
 
 
-def first_delivery(parsed: DataFrame) -> DataFrame:
-    """One row per transaction_id: the lowest feed_offset (parsed rows only)."""
-    ok = parsed.filter(F.col("corrupt_record").isNull() & F.col("transaction_id").isNotNull())
-    rest = [c for c in ok.columns if c != "transaction_id"]
-    g = ok.groupBy("transaction_id").agg(F.min_by(F.struct(*rest), F.col("feed_offset")).alias("_r"))
-    return g.select("transaction_id", *[F.col("_r")[c].alias(c) for c in rest])
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """The first delivery (lowest feed_offset) of every transaction in a stream of parsed records.
+
+    For use in update mode.  A transaction's state tells when it was first and last delivered, by the time of the batch;
+    batches in which a known one comes again hold it with two times, and ``only_new`` drops it.  Records that can't be
+    parsed or have no transaction_id are no deliveries of each other and pass as they are.
+    """
+    key = F.coalesce(F.when(F.col("corrupt_record").isNull(), F.col("transaction_id")),
+                     F.concat(F.lit("feed offset "), "feed_offset"))
+    return (log.withColumn("batch_time", F.current_timestamp()).groupBy(key.alias("delivery"))
+            .agg(F.min_by(F.struct(*log.columns), "feed_offset").alias("record"),
+                 F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")))
+
+
+def only_new(batch: DataFrame) -> DataFrame:
+    return batch.filter("first_seen = last_seen").select("record.*")
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -115,15 +122,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _earlier_keys(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Keys written by earlier batches; None before the first batch has written any."""
-    try:
-        keys = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return keys.filter(F.col("batch_id") < batch_id).select("transaction_id")
-
-
 class FeedPipeline:
     """Checkpointed feed ingestion: raw parsed log, cleaned silver, quarantine."""
 
@@ -136,48 +134,50 @@ class FeedPipeline:
         self.quarantine_path = os.path.join(out_dir, "quarantine")
         self.counts_path = os.path.join(out_dir, "rule_counts")
 
+    def ingest(self, source: DataFrame) -> None:
+        """Append what has arrived to the raw log, once each."""
+        (parse_feed(source).writeStream.format("parquet").option("path", self.raw_path)
+         .option("checkpointLocation", os.path.join(self.cp, "ingest")).trigger(availableNow=True).start()
+         .awaitTermination())
+
+    def clean(self) -> None:
+        """Clean what the raw log has got since the last call."""
+        log = self.spark.readStream.schema(self.raw().schema).parquet(self.raw_path)
+        (first_deliveries(log).writeStream.outputMode("update").foreachBatch(self.process)
+         .option("checkpointLocation", os.path.join(self.cp, "clean")).trigger(availableNow=True).start()
+         .awaitTermination())
+
+    def run(self, source: DataFrame) -> None:
+        self.ingest(source)
+        self.clean()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_feed(batch).persist()
+        records = only_new(batch).persist()
         try:
-            write_batch(parsed, self.raw_path, batch_id)
-            firsts = first_delivery(parsed)
-            seen = _earlier_keys(spark, self.silver_path + "_keys", batch_id)
-            if seen is not None:
-                firsts = firsts.join(seen, "transaction_id", "left_anti")
-            firsts = firsts.persist()
-            write_batch(firsts.select("transaction_id"), self.silver_path + "_keys", batch_id)
-            t = typed(firsts).withColumn("quarantine_reason", reason(self.rules))
-            valid = t.filter(F.col("quarantine_reason").isNull())
+            parsed = typed(records.filter("corrupt_record is null")).withColumn("quarantine_reason", reason(
+                (("missing_transaction_id", "transaction_id IS NULL"), *self.rules)))
+            valid = parsed.filter(F.col("quarantine_reason").isNull())
             stale = valid.filter(F.col("transaction_date") < F.date_sub(F.lit(self.as_of).cast("date"), self.max_age))
-            if stale.limit(1).count():
+            if not stale.isEmpty():
                 raise QualityGateError(f"batch {batch_id}: rows dated more than {self.max_age} days before as_of")
             write_batch(enrich(valid), self.silver_path, batch_id)
-            bad = (t.filter(F.col("quarantine_reason").isNotNull())
+            bad = (parsed.filter(F.col("quarantine_reason").isNotNull())
                    .select("transaction_id", "customer_id", "product_id", F.col("amount").cast("string").alias("amount"),
                            "quarantine_reason", F.lit(None).cast("string").alias("corrupt_record"))
-                   .unionByName(parsed.filter(F.col("corrupt_record").isNotNull()).select(
+                   .unionByName(records.filter("corrupt_record is not null").select(
                        "transaction_id", "customer_id", "product_id", F.lit(None).cast("string").alias("amount"),
                        F.lit("unparsable_payload").alias("quarantine_reason"), "corrupt_record")))
             write_batch(bad, self.quarantine_path, batch_id)
-            judged = (t.select(F.coalesce("quarantine_reason", F.lit("passed")).alias("rule"))
-                      .unionByName(parsed.filter(F.col("corrupt_record").isNotNull())
-                                   .select(F.lit("unparsable_payload").alias("rule"))))
+            judged = valid.select(F.lit("passed").alias("rule")).unionByName(bad.select(F.col("quarantine_reason").alias("rule")))
             write_batch(judged.groupBy("rule").agg(F.count("*").alias("records")), self.counts_path, batch_id)
-            firsts.unpersist()
         finally:
-            parsed.unpersist()
-
-    def run(self, source: DataFrame) -> None:
-        q = (source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.cp)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+            records.unpersist()
 
     def silver(self) -> DataFrame:
         return self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path)
 
     def raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.raw_path).drop("batch_id")
+        return self.spark.read.parquet(self.raw_path)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
@@ -217,7 +217,7 @@ def monthly_revenue(tx: DataFrame) -> DataFrame:
 
 
 def daily_activity_stream(silver_stream: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One-day tumbling windows per shopper: count, revenue and sorted product list.
+    """One-day tumbling windows per shopper: count, revenue and sorted product list; for use in update mode.
 
     Without a watermark late records always count in their own day (state is
     kept for every window); a watermark bounds state but drops later records.
@@ -231,3 +231,8 @@ def daily_activity_stream(silver_stream: DataFrame, watermark: str | None = None
     return g.select("customer_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "transaction_count", "revenue",
                     F.array_sort("_products").alias("products"))
+
+
+def merge_days(windows: DataFrame, path: str) -> None:
+    """Put changed windows into the table at ``path``, which has a partition for each day; other days keep their files."""
+    merge(windows.withColumn("day", F.to_date("window_start")), path, ["customer_id", "window_start"], "day")

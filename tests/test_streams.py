@@ -86,6 +86,45 @@ def test_quantity_text_is_no_corruption_and_rules_are_counted(spark, tmp_path):
         "passed": 2, "unparsable_payload": 1, "missing_customer_id": 1}
 
 
+def payloads(spark, *rows):
+    """Feed rows (offset, transaction, date), made up for the test."""
+    text = '{"transaction_id": "%s", "customer_id": "c", "product_id": "p%d", "amount": 5, "transaction_date": "%s"}'
+    return spark.createDataFrame([(n, text % (t, n, day)) for n, t, day in rows], "feed_offset long, payload string").selectExpr(
+        "feed_offset", "'f' AS source_file", "timestamp'2025-05-05' AS arrived_at", "payload")
+
+
+def test_old_records_are_taken_in_and_only_cleaning_refuses_them(spark, tmp_path):
+    payloads(spark, (0, "t0", "2020-01-01"), (1, "t1", "2025-05-05")).write.parquet(str(tmp_path / "transaction_feed.parquet"))
+    assert P.stream_ingest_json(spark, str(tmp_path)).count() == 2
+    with pytest.raises(Exception, match="more than 365 days"):
+        P.stream_clean_transactions(spark, str(tmp_path))
+
+
+def test_a_repeat_in_a_later_batch_is_dropped_without_reading_what_was_written(spark, tmp_path):
+    source = str(tmp_path / "in")
+    p = feed.FeedPipeline(spark, str(tmp_path / "out"), str(tmp_path / "cp"))
+    payloads(spark, (5, "t0", "2025-05-05"), (4, "t0", "2025-05-05"), (6, "t1", "2025-05-05")).write.parquet(source)
+    p.run(feed.read_feed_stream(spark, source))
+    assert sorted((r.transaction_id, r.product_id) for r in p.silver().collect()) == [("t0", "p4"), ("t1", "p6")]
+    p.silver_path = str(tmp_path / "elsewhere")
+    payloads(spark, (7, "t1", "2025-05-06"), (8, "t2", "2025-05-05")).write.mode("append").parquet(source)
+    p.run(feed.read_feed_stream(spark, source))
+    assert [r.transaction_id for r in p.silver().collect()] == ["t2"]
+
+
+def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
+    source = str(tmp_path / "transaction_feed.parquet")
+    payloads(spark, (0, "t0", "2025-05-05"), (1, "t1", "2025-05-06")).write.parquet(source)
+    files = lambda table: {r[0]: r[1] for r in table.select(F.to_date("window_start").cast("string"), F.input_file_name()).collect()}
+    before = files(P.streaming_daily_activity(spark, str(tmp_path)))
+    payloads(spark, (2, "t2", "2025-05-05")).write.mode("append").parquet(source)
+    table = P.streaming_daily_activity(spark, str(tmp_path))
+    assert {(str(r.window_start.date()), r.transaction_count, *r.products) for r in table.collect()} == {
+        ("2025-05-05", 2, "p0", "p2"), ("2025-05-06", 1, "p1")}
+    after = files(table)
+    assert after["2025-05-06"] == before["2025-05-06"] and after["2025-05-05"] != before["2025-05-05"]
+
+
 def test_segment_change_and_revert_gives_three_versions(spark):
     from cartwheel.streaming.changes import segment_history, snapshot_changes
     rows = [("c1", "VIP", "Active", "2024-01-01 00:00:00"), ("c1", "VIP", "Active", "2024-02-01 00:00:00"),
