@@ -102,45 +102,51 @@ class _Table:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Log-probabilities and back-off weights of all languages by order; ``usual`` and ``spread`` of each one's own text."""
+    """Log-probabilities and back-off weights of all languages by order, for the n-grams of one block.
 
-    languages: list[str]
+    A block has all that the n-grams with its pairs of middle letters need: longer tables hold those pairs only, the
+    tables of one and two letters are whole.  ``own`` has, for each language, the number, sum and sum of squares of its
+    own text's negative log-probabilities in the block.
+    """
+
+    block: int
+    blocks: int
     grams: list[_Table]
     backoffs: list[_Table]
-    usual: np.ndarray
-    spread: np.ndarray
+    own: np.ndarray
 
     def log_probability(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Natural log-probability of each n-gram's last letter after the ones before it, a column a language."""
         if order == 0:
-            return np.full((len(grams), len(self.languages)), -np.log(1 << 12), np.float32)
+            return np.full((len(grams), len(self.own)), -np.log(1 << 12), np.float32)
         at, found = self.grams[order - 1].find(grams)
         result = self.grams[order - 1].values[at] if len(self.grams[order - 1].keys) else np.zeros(
-            (len(grams), len(self.languages)), np.float32)
+            (len(grams), len(self.own)), np.float32)
         missing = np.flatnonzero(~found)
         if len(missing):
             rest = grams[missing]
             lower = self.log_probability(rest & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
             at, found = self.backoffs[order - 1].find(rest >> np.uint64(16))
-            result[missing] = lower + np.where(found[:, None], self.backoffs[order - 1].values[at], 0)
+            lower[found] += self.backoffs[order - 1].values[at[found]]
+            result[missing] = lower
         return result
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, confidence and acceptance of each text."""
-        grams, places, worded = text_grams(texts)
-        if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
-        size, sums = np.diff(places), np.zeros((len(texts), len(self.languages)))
+    def text_sums(self, grams: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log-probability of each text under each language, as far as its n-grams are in the block."""
+        if self.blocks > 1:
+            mine = middle_block(grams, self.blocks) == self.block
+            grams, places = grams[mine], np.concatenate([[0], np.cumsum(mine)])[places]
+        filled, sums = np.diff(places) > 0, np.zeros((len(places) - 1, len(self.own)))
         if len(grams):
-            sums[size > 0] = np.add.reduceat(self.log_probability(grams), places[:-1][size > 0], axis=0, dtype=np.float64)
-        size = np.maximum(size, 1)
-        entropy = -sums / size[:, None]
-        best = entropy.argmin(axis=1)
-        evidence = np.exp((entropy.min(axis=1, keepdims=True) - entropy) * np.minimum(size, EVIDENCE)[:, None])
-        usual = self.usual[best] + 6 * self.spread[best] / np.sqrt(size) + 0.25
-        accepted = worded & (entropy.min(axis=1) <= usual)
-        names = [self.languages[b] if w else UNKNOWN for b, w in zip(best, worded)]
-        return names, np.where(worded, 1 / evidence.sum(axis=1), 0.0), accepted
+            sums[filled] = np.add.reduceat(self.log_probability(grams), places[:-1][filled], axis=0, dtype=np.float64)
+        return sums
+
+
+def middle_block(grams, blocks: int):
+    """The block of n-grams (an array, or a Spark column as text) by their two middle letters."""
+    if isinstance(grams, str):
+        return F.expr(f"(shiftrightunsigned({grams}, 16) & 4294967295L) * 1000003L % 998244353L % {blocks}")
+    return (grams >> np.uint64(16) & np.uint64(0xFFFFFFFF)) * np.uint64(1000003) % np.uint64(998244353) % np.uint64(blocks)
 
 
 def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -151,55 +157,74 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def train(counts: DataFrame, most_grams: int = 3_000_000) -> LanguageModels:
-    """Build the models from ``count_grams``.
-
-    All counts come from Spark.  The models go to every executor, so they are bounded: if there are more than
-    ``most_grams`` different n-grams, the rarest are pruned.
+class LanguageCounts:
+    """N-gram counts of all languages, from which the models are built a block at a time."""
+
+    def __init__(self, counts: DataFrame, most_grams: int):
+        self.counts = materialize(counts)
+        self.languages = sorted(r.lang for r in self.counts.select("lang").distinct().collect())
+        self.blocks = max(1, -(-self.counts.count() // most_grams))
+        # How many different letters come before each pair of letters: there are no more pairs than letters squared.
+        triples = self.counts.select("lang", F.expr("gram & 281474976710655L").alias("triple")).distinct()
+        self.pairs = self._by_language(triples.groupBy("lang", F.expr("triple & 4294967295L").alias("gram"))
+                                       .agg(F.count("*").alias("n")))
+
+    def _by_language(self, counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Sorted n-grams and counts of each language."""
+        table, sorted_counts = counts.select("lang", "gram", "n").toArrow(), []
+        lang = table.column("lang").to_numpy()
+        grams, n = table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy().astype(float)
+        for name in self.languages:
+            own = np.flatnonzero(lang == name)
+            own = own[np.argsort(grams[own])]
+            sorted_counts.append((grams[own], n[own]))
+        return sorted_counts
+
+    def model(self, block: int) -> LanguageModels:
+        singles = self._by_language(self.counts.filter(middle_block("gram", self.blocks) == block))
+        models = [_kneser_ney(*single, *pairs) for single, pairs in zip(singles, self.pairs)]
+        joint, backoffs = [], []
+        for order in range(1, ORDER + 1):
+            keys = _union([m[order - 1][0].keys for m in models])
+            joint.append(_Table(keys, np.stack([np.log(_probability(m, keys, order)) for m in models], axis=1)
+                                .astype(np.float32) if models else np.zeros((0, 0), np.float32)))
+            contexts = _union([m[order - 1][1].keys for m in models])
+            weights = np.zeros((len(contexts), len(models)), np.float32)
+            for column, m in enumerate(models):
+                at, found = m[order - 1][1].find(contexts)
+                weights[found, column] = np.log(m[order - 1][1].values[at[found], 1])
+            backoffs.append(_Table(contexts, weights))
+        own = np.zeros((len(models), 3))
+        for k, (m, (keys, times)) in enumerate(zip(models, singles)):
+            logs = -np.log(_probability(m, keys, ORDER))
+            own[k] = times.sum(), times @ logs, times @ logs ** 2
+        return LanguageModels(block, self.blocks, joint, backoffs, own)
+
+
+def train(counts: DataFrame, most_grams: int = 3_000_000) -> LanguageCounts:
+    """Prepare models from ``count_grams``, whose n-grams all count.
+
+    The models are cut into blocks of about ``most_grams`` n-grams, so that each fits into memory anywhere; every block
+    is a pass over the texts to predict, and any number of blocks gives the same answers.  No rows give no languages.
     """
-    counts = materialize(counts)
-    if counts.count() > most_grams:
-        counts = counts.orderBy(F.desc("n"), "lang", "gram").limit(most_grams)
-    table = counts.toArrow()
-    languages = sorted(set(table.column("lang").unique().to_pylist()))
-    lang = table.column("lang").to_numpy()
-    grams, n = table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy().astype(float)
-    singles = []
-    for name in languages:
-        own = lang == name
-        order = np.argsort(grams[own])
-        singles.append((grams[own][order], n[own][order]))
-    models = [_kneser_ney(*s) for s in singles]
-    joint, backoffs = [], []
-    for order in range(1, ORDER + 1):
-        keys = _union([m[order - 1][0].keys for m in models])
-        joint.append(_Table(keys, np.stack([np.log(_probability(m, keys, order)) for m in models], axis=1)
-                            .astype(np.float32) if models else np.zeros((0, 0), np.float32)))
-        contexts = _union([m[order - 1][1].keys for m in models])
-        weights = np.zeros((len(contexts), len(models)), np.float32)
-        for column, m in enumerate(models):
-            at, found = m[order - 1][1].find(contexts)
-            weights[found, column] = np.log(m[order - 1][1].values[at[found], 1])
-        backoffs.append(_Table(contexts, weights))
-    usual, spread = np.zeros(len(models)), np.zeros(len(models))
-    for k, (m, (keys, times)) in enumerate(zip(models, singles)):
-        logs = -np.log(_probability(m, keys, ORDER))
-        usual[k] = np.average(logs, weights=times)
-        spread[k] = np.sqrt(np.average((logs - usual[k]) ** 2, weights=times))
-    return LanguageModels(languages, joint, backoffs, usual, spread)
+    return LanguageCounts(counts, most_grams)
 
 
 def _union(arrays: list[np.ndarray]) -> np.ndarray:
     return np.unique(np.concatenate(arrays)) if arrays else np.zeros(0, np.uint64)
 
 
-def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[tuple[_Table, _Table]]:
+def _kneser_ney(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray,
+                pair_counts: np.ndarray) -> list[tuple[_Table, _Table]]:
     """By order, counts of n-grams, and the total and back-off weight of contexts.
 
-    The highest order has plain counts; each lower one counts the different letters that come before an n-gram.
+    The highest order has plain counts; each lower one counts the different letters that come before an n-gram.  Those
+    of pairs are given, as the n-grams may be those of one block.
     """
     levels = []
     for order in range(ORDER, 0, -1):
+        if order == 2:
+            grams, counts = pairs, pair_counts
         contexts, at, kinds = np.unique(grams >> np.uint64(16), return_inverse=True, return_counts=True)
         totals = np.bincount(at, counts)
         levels.append((_Table(grams, counts), _Table(contexts, np.stack([totals, DISCOUNT * kinds / totals], axis=1))))
@@ -213,6 +238,8 @@ def _probability(model: list[tuple[_Table, _Table]], grams: np.ndarray, order: i
     if order == 0:
         return np.full(len(grams), 1 / (1 << 12))
     counted, contexts = model[order - 1]
+    if not len(counted.keys):
+        return _probability(model, grams & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
     at, found = counted.find(grams)
     above = np.where(found, counted.values[at] - DISCOUNT, 0)
     at, known = contexts.find(grams >> np.uint64(16))
@@ -220,24 +247,58 @@ def _probability(model: list[tuple[_Table, _Table]], grams: np.ndarray, order: i
     return np.where(known, above / contexts.values[at, 0] + contexts.values[at, 1] * lower, lower)
 
 
-class _Predict:
-    def __init__(self, models: Broadcast):
-        self.models = models
+class _Score:
+    """Adds one block's log-probabilities to those of earlier blocks; the last pass decides on the language.
+
+    ``usual`` has the mean and spread of the negative log-probability in each language's own text, for the last pass.
+    """
+
+    def __init__(self, model: Broadcast, languages: list[str], usual: tuple[np.ndarray, np.ndarray] | None):
+        self.model, self.languages, self.usual = model, languages, usual
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            names, score, accepted = self.models.value.predict(part.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(accepted)],
-                ["doc_id", "lang_pred", "score", "accepted"])
+            grams, places, worded = text_grams(part.column("text"))
+            sums = self.model.value.text_sums(grams, places)
+            if part.column("sums").null_count == 0:
+                sums += part.column("sums").flatten().to_numpy().reshape(sums.shape)
+            if self.usual is None:
+                ends = np.arange(len(part) + 1, dtype=np.int32) * sums.shape[1]
+                yield part.set_column(2, "sums", pa.ListArray.from_arrays(ends, pa.array(sums.ravel())))
+            else:
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *self._decide(sums, np.diff(places), worded)],
+                                                 ["doc_id", "lang_pred", "score", "accepted"])
+
+    def _decide(self, sums: np.ndarray, size: np.ndarray, worded: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """Language, confidence and acceptance of each text."""
+        if not self.languages:
+            return pa.array([UNKNOWN] * len(size)), pa.array(np.zeros(len(size))), pa.array(np.zeros(len(size), bool))
+        size = np.maximum(size, 1)
+        entropy = -sums / size[:, None]
+        best, (mean, spread) = entropy.argmin(axis=1), self.usual
+        evidence = np.exp((entropy.min(axis=1, keepdims=True) - entropy) * np.minimum(size, EVIDENCE)[:, None])
+        accepted = worded & (entropy.min(axis=1) <= mean[best] + 6 * spread[best] / np.sqrt(size) + 0.25)
+        names = [self.languages[b] if w else UNKNOWN for b, w in zip(best, worded)]
+        return pa.array(names, pa.string()), pa.array(np.where(worded, 1 / evidence.sum(axis=1), 0.0)), pa.array(accepted)
 
 
-def predict_languages(docs: DataFrame, models: LanguageModels, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def predict_languages(docs: DataFrame, models: LanguageCounts, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The language with the lowest cross-entropy a letter for each whole text: doc_id, lang_pred, score, accepted.
 
-    ``und`` with score 0 is the answer for a null text and one without letters.  ``accepted`` is false where even the
-    best language finds the text far less likely than its own texts, so that callers can reject foreign ones.
+    ``und`` with score 0 is the answer for a null text, for one without letters, and where nothing was learned.
+    ``accepted`` is false where even the best language finds the text far less likely than its own texts, so that callers
+    can reject foreign ones.  Repeated rows each get their answer; an empty table gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        _Predict(shared), "doc_id long, lang_pred string, score double, accepted boolean")
+    context = docs.sparkSession.sparkContext
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                       F.lit(None).cast("array<double>").alias("sums"))
+    own = np.zeros((len(models.languages), 3))
+    for block in range(models.blocks):
+        model = models.model(block)
+        own += model.own
+        if block < models.blocks - 1:
+            rows = materialize(rows.mapInArrow(_Score(context.broadcast(model), models.languages, None), rows.schema))
+    mean = own[:, 1] / own[:, 0]
+    usual = mean, np.sqrt(np.maximum(own[:, 2] / own[:, 0] - mean ** 2, 0))
+    return rows.mapInArrow(_Score(context.broadcast(model), models.languages, usual),
+                           "doc_id long, lang_pred string, score double, accepted boolean")

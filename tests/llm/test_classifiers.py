@@ -91,6 +91,14 @@ def test_languages_are_told_apart(spark, documents, odd_texts):
     assert [got[100 * k + i].lang_pred for k in range(3) for i in range(10)] == [x for x in syllables for _ in range(10)]
     assert [got[1000 + i].lang_pred == "und" for i in range(3)] == [True] * 3 and got[1009].lang_pred != "und"
     assert not got[2000].accepted and got[5].accepted and len(got) == len(unseen)
+    in_blocks = language_id.train(language_id.count_grams(learned), most_grams=100)
+    assert in_blocks.blocks > 2
+    for row in language_id.predict_languages(documents(unseen), in_blocks).collect():
+        one = got[row.doc_id]
+        assert (row.lang_pred, row.accepted) == (one.lang_pred, one.accepted) and abs(row.score - one.score) < 1e-4
+    nothing = language_id.train(language_id.count_grams(learned.limit(0)))
+    assert {r.lang_pred for r in language_id.predict_languages(documents(unseen), nothing).collect()} == {"und"}
+    assert language_id.predict_languages(learned.limit(0), models).isEmpty()
 
 
 def test_kneser_ney_probabilities_sum_to_one():
@@ -98,7 +106,9 @@ def test_kneser_ney_probabilities_sum_to_one():
     import pyarrow as pa
 
     grams, _, _ = language_id.text_grams(pa.array(["abcab cabba", "bacab"]))
-    model = language_id._kneser_ney(*[x.astype(t) for x, t in zip(np.unique(grams, return_counts=True), (np.uint64, float))])
+    triples = np.unique(grams & np.uint64((1 << 48) - 1))
+    counted = [np.unique(g, return_counts=True) for g in (grams, triples & np.uint64((1 << 32) - 1))]
+    model = language_id._kneser_ney(*[x.astype(t) for c in counted for x, t in zip(c, (np.uint64, float))])
     context = grams[5] >> np.uint64(16) << np.uint64(16)
     letters = np.arange(1 << 12, dtype=np.uint64)
     known = language_id._probability(model, context | letters, language_id.ORDER).sum()
