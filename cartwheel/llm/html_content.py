@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -23,14 +24,19 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of the main text.
 BOILERPLATE = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe label menu nav noscript object script select "
+    "aside audio button canvas datalist dialog footer head iframe label menu nav noscript object script select "
     "style svg template textarea title video".split())
-#: Words in class, id and role attributes that mark such parts in other elements.
+#: Words in class, id and role attributes that suggest such parts in other elements.
 MARKS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus disclaimer footer gdpr hidden masthead menu modal nav navbar navigation "
     "newsletter notice notices notification overlay pager pagination popup promo promotion related replies reply "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside them in one name.  Any other makes it a name of its own, as in no-sidebar or related-work.
+PLACES = frozenset(
+    "area articles bar block blocks body bottom box buttons container content fixed form global group header icons inner "
+    "items left links list main media message outer page panel posts primary right secondary section site slot sticky "
+    "stories thread top unit wrap wrapper".split())
 #: A start tag in the key closes open elements of the value, up to the nearest container.
 IMPLIED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -42,28 +48,42 @@ GAPS = re.compile(r"\s+")
 class Block:
     text: str
     tags: int
-    path: tuple[int, ...]
+    linked: int
+
+
+@dataclass
+class Element:
+    """An element and which blocks it holds: those from ``first`` up to ``end``."""
+
+    tag: str
+    suspect: bool
+    first: int
+    end: int = -1
 
 
 class PageParser(HTMLParser):
-    """Turns parser events into blocks of text with their tag counts and enclosing containers, without boilerplate."""
+    """Turns parser events into blocks of text with their tag counts, and notes which containers hold which blocks.
+
+    Elements that can't be content give no blocks.  Forms and elements with a telling name do, and are suspects.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.names: dict[int, str] = {}
-        self._open: list[tuple[str, int, bool]] = []
+        self.elements: list[Element] = []
+        self._open: list[tuple[str, bool, Element | None]] = []
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
-        self._tags = 0
+        self._tags = self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_block()
-            if tag in IMPLIED:
+            if any(self._count[name] for name in IMPLIED.get(tag, ())):
                 for place in range(len(self._open) - 1, -1, -1):
                     name = self._open[place][0]
                     if name in IMPLIED[tag]:
-                        del self._open[place:]
+                        self._close_from(place)
                         break
                     if name in ("ul", "ol", "dl", "table", "select", "div"):
                         break
@@ -71,11 +91,17 @@ class PageParser(HTMLParser):
             self.handle_data(" ")
         skipped = self._skipping()
         self._tags += not skipped
-        if tag not in EMPTY:
-            skipped = skipped or self._is_boilerplate(tag, attrs)
-            number = len(self.names)
-            self.names[number] = tag
-            self._open.append((tag, number, skipped))
+        if tag in EMPTY:
+            return
+        inside = self._count["article"] or self._count["main"]
+        named = tag not in NEVER_NAMED and any(is_marked(name, value) for name, value in attrs)
+        skipped = skipped or tag in BOILERPLATE or tag == "header" and not inside or named and tag not in BLOCKS
+        element = None
+        if not skipped and (tag in CONTAINERS or tag == "form" or named):
+            element = Element(tag, named or tag == "form", len(self.blocks))
+            self.elements.append(element)
+        self._open.append((tag, skipped, element))
+        self._count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -84,9 +110,11 @@ class PageParser(HTMLParser):
         self._tags += not self._skipping()
         if tag in BLOCKS:
             self._end_block()
+        if not self._count[tag]:
+            return
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] == tag:
-                del self._open[place:]
+                self._close_from(place)
                 return
             # A stray end tag of an inline element or paragraph never closes what surrounds it.
             if tag not in CONTAINERS and self._open[place][0] in CONTAINERS and tag not in BOILERPLATE:
@@ -95,36 +123,47 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._skipping():
             self._text.append(data)
+            self._linked += sum(map(len, data.split())) if self._count["a"] else 0
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        self._close_from(0)
 
-    def _skipping(self) -> bool:
-        return bool(self._open) and self._open[-1][2]
+    def _close_from(self, place: int) -> None:
+        for tag, _, element in self._open[place:]:
+            self._count[tag] -= 1
+            if element:
+                element.end = len(self.blocks)
+        del self._open[place:]
 
-    def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        inside = any(name in ("article", "main") for name, _, _ in self._open)
-        if tag in BOILERPLATE or tag == "header" and not inside:
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        for name, value in attrs:
-            if name == "hidden":
-                return True
-            if name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+    def _skipping(self) -> bool:
+        return bool(self._open) and self._open[-1][1]
 
     def _end_block(self) -> None:
         text = GAPS.sub(" ", "".join(self._text)).strip()
         if text:
-            path = tuple(number for name, number, _ in self._open if name in CONTAINERS)
-            self.blocks.append(Block(text, self._tags, path))
+            self.blocks.append(Block(text, self._tags, self._linked))
             self._tags = 0
+        self._linked = 0
         self._text.clear()
 
 
+#: The page and its text, and headings, whose ids name their subject.
+NEVER_NAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+
+
+def is_marked(name: str, value: str | None) -> bool:
+    """Whether an attribute names an element as boilerplate: ``hidden``, or a name of nothing but telling words."""
+    if name not in ("class", "id", "role"):
+        return name == "hidden"
+    for label in re.findall(r"[^\s]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value or "")):
+        words = set(re.findall("[a-z]+", label.lower()))
+        if words & MARKS and words <= MARKS | PLACES:
+            return True
+    return False
+
+
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian smoothing over neighbouring blocks; the ends repeat."""
     reach = max(1, round(3 * sigma))
@@ -136,10 +175,12 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The main text of one page, a block a line.
 
     Each block's characters per tag are smoothed over its neighbours.  Blocks at or above half the mean ratio form
-    clusters.  Where article and main elements hold at least half of the clustered text, they are the content region,
-    each as a whole; else it is the smallest container around all clusters.  All of the region's blocks are returned,
-    short ones too; boilerplate elements never give blocks.  A null or empty page, and one that has nothing
-    but boilerplate, gives an empty text.  Elements left open and stray end tags do no harm.
+    clusters, and the clusters choose the text.  A suspect element (a form, or one named as a menu, advert, comments and
+    so on) is boilerplate unless it holds nearly all clustered text: then it is only a wrapper.  Of the rest, article
+    and main elements with at least half of the clustered text are the content, each as a whole; else it is the smallest
+    container around all clusters, less its blocks of links with a low ratio of their own.  All other blocks there are returned,
+    short ones too.  A null or empty page, and one with nothing but boilerplate, gives an empty text.  Elements left
+    open and stray end tags do no harm, and time grows with the page's length only.
     """
     parser = PageParser()
     parser.feed(html or "")
@@ -148,15 +189,39 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not blocks:
         return ""
     sizes = np.array([len(b.text) for b in blocks], float)
-    ratios = smooth(sizes / np.array([max(1, b.tags) for b in blocks]), sigma)
-    clustered = ratios >= ratios.mean() / 2
-    # The outermost article or main element around each block.
-    whole = [next((n for n in b.path if parser.names[n] in ("article", "main")), None) for b in blocks]
-    inside = np.array([n is not None for n in whole])
-    if sizes[clustered & inside].sum() >= sizes[clustered].sum() / 2:
-        return "\n".join(b.text for b, within in zip(blocks, inside) if within)
-    region = max(set.intersection(*[set(b.path) for b, within in zip(blocks, clustered) if within]), default=None)
-    return "\n".join(b.text for b in blocks if region is None or region in b.path)
+    own = sizes / np.array([max(1, b.tags) for b in blocks])
+    ratios = smooth(own, sigma)
+    bar = ratios.mean() / 2
+    clustered = ratios >= bar
+    weight = np.concatenate([[0], np.cumsum(sizes * clustered)])
+    held = lambda e: weight[e.end] - weight[e.first]
+    dropped = covered(len(blocks), [e for e in parser.elements if e.suspect and
+                                    not (held(e) >= WRAPPER * weight[-1] and e.end - e.first >= 3)])
+    inside = covered(len(blocks), [e for e in parser.elements if e.tag in ("article", "main") and not e.suspect]) & ~dropped
+    clustered &= ~dropped
+    if not inside.any() or sizes[clustered & inside].sum() < sizes[clustered].sum() / 2:
+        if not clustered.any():
+            clustered = ~dropped
+        places = np.flatnonzero(clustered)
+        if not len(places):
+            return ""
+        around = [e for e in parser.elements if e.tag in CONTAINERS and e.first <= places[0] and e.end > places[-1]]
+        region = min(around, key=lambda e: e.end - e.first, default=Element("html", False, 0, len(blocks)))
+        links = np.array([b.linked >= 0.8 * sum(map(len, b.text.split())) for b in blocks]) & (own < bar)
+        inside = covered(len(blocks), [region]) & ~dropped & ~links
+    return "\n".join(b.text for b, within in zip(blocks, inside) if within)
+
+
+#: The share of a page's clustered text from which a suspect element is a wrapper.
+WRAPPER = 0.9
+
+
+def covered(size: int, elements: list[Element]) -> np.ndarray:
+    """Which of ``size`` blocks lie in any of the elements."""
+    steps = np.zeros(size + 1, int)
+    np.add.at(steps, [e.first for e in elements], 1)
+    np.add.at(steps, [e.end for e in elements], -1)
+    return np.cumsum(steps)[:-1] > 0
 
 
 def extract_pages(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html: str = "html") -> DataFrame:

@@ -1,5 +1,9 @@
+import time
+
+import numpy as np
 import pytest
 
+from cartwheel.llm import html_content
 from cartwheel.llm.html_content import extract_pages, main_text
 
 PARAGRAPH = "A long paragraph about the river, its stones and the people who live near its banks."
@@ -20,6 +24,13 @@ PARAGRAPH = "A long paragraph about the river, its stones and the people who liv
      "\n".join([PARAGRAPH] * 7)),
     ("<div><div>" + f"<p>{PARAGRAPH}</p>" * 6 + f"</div><div><p>{PARAGRAPH}</p></div></div>", "\n".join([PARAGRAPH] * 7)),
     (f"<article><p>{PARAGRAPH}</p></article><article><p>{PARAGRAPH}</p></article>", f"{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<div class='page has-sidebar'><div class=no-sidebar><article><h2 id=related-work>Related work</h2><p>{PARAGRAPH}</p>"
+     f"<section id=search-algorithms><p>{PARAGRAPH}</p></section></article></div></div>",
+     f"Related work\n{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<body><form id=aspnetForm><nav>Menu</nav><h1>Head</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><label>Name</label><input>"
+     f"<div class=cookieNotice>We use cookies.</div></form></body>", f"Head\n{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<div><div class=post><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><div id=comments-list>" + f"<p>{PARAGRAPH}</p>" * 9 +
+     "</div></div>", f"{PARAGRAPH}\n{PARAGRAPH}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
@@ -33,3 +44,18 @@ def test_pages_keep_their_rows_and_other_columns(spark):
     assert got == sorted([(1, "u", PARAGRAPH, len(PARAGRAPH))] * 2 + [(None, None, "", 0), (2, "v", "é" * 20_000, 20_000)],
                          key=str)
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_ratios_choose_the_text_where_names_say_nothing(monkeypatch):
+    menu = "<div>" + "".join(f"<div><a href=x><i>Go</i> <b>{i}</b></a></div>" for i in range(8)) + "</div>"
+    page = f"<body>{menu}<div><div>Head</div><div>{PARAGRAPH}</div><div>{PARAGRAPH}</div></div>{menu}</body>"
+    assert main_text(page) == f"Head\n{PARAGRAPH}\n{PARAGRAPH}"
+    monkeypatch.setattr(html_content, "smooth", lambda values, sigma: np.ones(len(values)))
+    assert main_text(page) != f"Head\n{PARAGRAPH}\n{PARAGRAPH}"
+
+
+@pytest.mark.parametrize("tag", ["<b>", "<div>x", "<li>x", "<b></i>", "<article>x", "<span class=ad>"])
+def test_time_grows_with_the_length_of_a_page(tag):
+    start = time.process_time()
+    main_text(tag * 100_000)
+    assert time.process_time() - start < 20
