@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish, in lower case.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "with", "was", "be", "are", "this", "it", "on", "by",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "nicht", "ein", "eine", "im", "dem", "auf", "sich",
@@ -21,13 +22,17 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text when ``low <= metric / per <= high``; ``per`` is a metric too, or None for a plain value."""
+    """Keep a text when ``low <= metric / per <= high``; ``per`` is a metric too, or None for a plain value.
+
+    With ``languages``, texts that are known to be in any other language keep the rule whatever the metric is.
+    """
 
     name: str
     metric: str
     per: str | None = None
     low: float | None = None
     high: float | None = None
+    languages: tuple[str, ...] | None = None
 
 
 #: The default thresholds, on ratios to words or lines so that they behave alike at every length.
@@ -35,23 +40,26 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.0, high=14.0),
     Rule("symbols", "n_symbols", "n_words", high=0.25),
     Rule("emphasis", "n_emphasis", "n_words", high=0.30),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.02),
+    Rule("stop_words", "n_stop_words", "n_words", low=0.02, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.50),
 )
 
 
 def score_rules(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
-                rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
+                rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeated: float = 0.5,
+                lang: str | None = None) -> DataFrame:
     """Measure every text and judge it: columns ``keep``, the metrics, ``base_failed``, ``failed_rules`` and ``kept``.
 
     Metrics: n_words, word_chars (code points in words), n_symbols, n_emphasis (``!`` and ``?``), n_stop_words,
     n_lines (lines with a word), n_dup_lines (such lines equal to an earlier one) and n_repeat_words (words in
     three-word windows that the text has twice or more).  A text fails the base rules with fewer than ``min_words``
     words or more than ``max_repeated`` of them repeated; ``failed_rules`` names the others that it breaks.
+    ``lang`` names the column with each text's language code, if there is one; null means unknown.
     A null or empty text has zero in every metric and fails.  Rows are never merged, so repeated rows repeat.
     """
     measured = _with_metrics(docs.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)],
-                                         F.coalesce(F.col(text), F.lit("")).alias("_text")))
+                                         F.coalesce(F.col(text), F.lit("")).alias("_text"),
+                                         (F.col(lang) if lang else F.lit(None).cast("string")).alias("_lang")))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     broken = F.filter(F.array(*[F.when(~_holds(r), F.lit(r.name)) for r in rules]), lambda x: x.isNotNull())
     metrics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_emphasis", "n_stop_words",
@@ -73,6 +81,8 @@ def _holds(rule: Rule) -> Column:
         held = held & (value >= rule.low)
     if rule.high is not None:
         held = held & (value <= rule.high)
+    if rule.languages:
+        held = held | ~F.coalesce(F.col("_lang").isin(*rule.languages), F.lit(True))
     return held
 
 
@@ -92,7 +102,7 @@ def _with_metrics(texts: DataFrame) -> DataFrame:
     }).drop("_text")
     hashed = split.select("*", F.size(words).alias("n_words"), F.size("_lines").alias("n_lines"),
                           (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
-                          F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))).alias("n_stop_words"),
+                          F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"),
                           F.transform(words, lambda w: F.xxhash64(w)).alias("_hashes")).drop("_words", "_lines")
     count = F.greatest(F.col("n_words") - 2, F.lit(0))
     first, second, third = (F.slice("_hashes", k, count) for k in (1, 2, 3))

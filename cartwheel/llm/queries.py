@@ -24,7 +24,7 @@ def fold(folds: int) -> Column:
 
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule metrics and verdict of every document."""
-    return quality_rules.score_rules(table(spark, data_dir, "documents"))
+    return quality_rules.score_rules(table(spark, data_dir, "documents"), lang="lang")
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

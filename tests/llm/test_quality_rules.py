@@ -47,3 +47,11 @@ def test_other_columns_may_share_names(documents):
     docs = documents([(1, "a b", "s")]).withColumnsRenamed({"source": "n_words", "lang": "_text"})
     assert score_rules(docs).first().n_words == 2
     assert score_rules(docs.limit(0)).count() == 0
+
+
+def test_stop_words_count_in_any_case_and_only_where_the_language_has_a_list(documents):
+    russian = " ".join(f"слово{i} дом{i} река{i}" for i in range(30))
+    docs = documents([(1, russian, "ru"), (2, russian, "en"), (3, russian, None),
+                      (4, " ".join(f"THE HOUSE{i} OF STONE{i}" for i in range(30)), "en")])
+    kept = {r.doc_id: r.kept for r in score_rules(docs, lang="source").collect()}
+    assert kept == {1: True, 2: False, 3: False, 4: True}
