@@ -119,3 +119,33 @@ def quantile_row(df: DataFrame, col: str, probs: list[float], names: list[str])
     """Exact quantiles as a single row with one column per name."""
     q = exact_quantiles(df, col, probs)
     return q.agg(*[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(n) for p, n in zip(probs, names)])
+
+
+#: Groups with fewer values are ordered whole; in larger ones, this share on both sides of a quantile is.
+FEW, AROUND = 10_000, 0.001
+
+
+def grouped_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of each group's values, with linear interpolation: columns ``group``, p, value.
+
+    For few groups of any size; nulls are ignored.  One pass finds bounds around every quantile, from approximate ones
+    whose rank is off by a ten thousandth at most.  The second counts what lies below them, and the values in between,
+    which are all that is ordered.
+    """
+    df = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter("v is not null")
+    near = [x for p in probs for x in (max(0.0, p - AROUND), min(1.0, p + AROUND))]
+    size = df.groupBy("g").agg(F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"),
+                               F.percentile_approx("v", near, 10_000).alias("near"))
+    bounds = size.select("g", "n", F.explode(F.array(*[F.struct(
+        F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("n") - 1)).alias("rank"),
+        F.when(F.col("n") < FEW, F.col("least")).otherwise(F.col("near")[2 * i]).alias("low"),
+        F.when(F.col("n") < FEW, F.col("most")).otherwise(F.col("near")[2 * i + 1]).alias("high"))
+        for i, p in enumerate(probs)])).alias("b")).select("g", "b.*")
+    counts = (df.join(F.broadcast(bounds), "g").filter("v <= high")
+              .groupBy("g", "p", "rank", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).agg(F.count("*").alias("c")))
+    end = F.sum("c").over(Window.partitionBy("g", "p").orderBy(F.asc_nulls_first("v")))
+    placed = counts.withColumn("end", end)
+    at = lambda rank: F.max(F.when((F.col("end") - F.col("c") <= rank) & (rank < F.col("end")), F.col("v")))
+    found = placed.groupBy("g", "p", "rank").agg(at(F.floor("rank")).alias("low"), at(F.ceil("rank")).alias("high"))
+    return found.select(F.col("g").alias(group), "p", (F.col("low") + (F.col("rank") - F.floor("rank"))
+                                                       * (F.col("high") - F.col("low"))).alias("value"))

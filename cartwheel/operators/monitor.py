@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,17 +19,16 @@ def _long(features: DataFrame, cols) -> DataFrame:
 def feature_profile(features: DataFrame, cols=PROFILE_FEATURES, snapshot_date=None) -> DataFrame:
     """Mean, sample deviation, min, exact p25/median/p75 and max per feature.
 
-    Moments come from one grouped aggregate over the unpivoted table; the exact
-    quantiles use the distributed order-statistics helper per feature (a handful
-    of features, each a parallel job), so no task holds a feature's values.
+    All features share three passes over the unpivoted table: one for the moments
+    and two for the exact quantiles, which order only values close to a quantile.
     """
     long = _long(features, cols)
     moments = long.groupBy("feature_name").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = [ordering.quantile_row(features, c, [0.25, 0.5, 0.75], ["p25", "median", "p75"])
-          .withColumn("feature_name", F.lit(c)) for c in cols]
-    quant = reduce(DataFrame.unionByName, qs)
+    at = lambda p: F.max(F.when(F.col("p") == p, F.col("value")))
+    quant = ordering.grouped_quantiles(long, "feature_name", "value", [0.25, 0.5, 0.75]).groupBy("feature_name").agg(
+        at(0.25).alias("p25"), at(0.5).alias("median"), at(0.75).alias("p75"))
     out = moments.join(quant, "feature_name").select("feature_name", "mean", "stddev", "min", "p25", "median",
                                                      "p75", "max")
     if snapshot_date is not None:

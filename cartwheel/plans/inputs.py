@@ -18,7 +18,7 @@ from cartwheel.sources.tables import read_raw
 
 
 class Inputs:
-    """The tables of ``data_dir``; with ``until``, only purchases and web events up to that date."""
+    """The tables of ``data_dir``; with ``until``, only what was known by the end of that date."""
 
     def __init__(self, spark: SparkSession, data_dir: str, until=None):
         self.spark = spark
@@ -27,7 +27,7 @@ class Inputs:
 
     def raw(self, name: str) -> DataFrame:
         df = read_raw(self.spark, self.data_dir, name)
-        when = {"purchases": "transaction_date", "web_events": "event_date"}.get(name)
+        when = {"shoppers": "updated_at", "purchases": "transaction_date", "web_events": "event_date"}.get(name)
         if self.until is None or when is None:
             return df
         return df.filter(F.col(when) < F.date_add(F.lit(self.until).cast("date"), 1).cast("timestamp"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import event_value, utc_date
 from cartwheel.operators import clean, features, monitor, reports, scores
 from cartwheel.plans.experiments import DATASET_CTE, Experiment
 from cartwheel.plans.inputs import Inputs
@@ -208,27 +209,33 @@ FROM psi"""
 def quarter_end_moments(inp: Inputs, year: int = 2025) -> DataFrame:
     """Mean and sample deviation of the four features at each quarter-end of ``year``.
 
-    Each snapshot sees only data dated on or before its quarter-end: shopper
-    revisions updated by then, purchases and web events dated by then.  The four
-    snapshots are computed as one union and aggregated in a single pass.
+    Each snapshot sees only data dated on or before its quarter-end, as ``feature_profile`` with that date does: shopper
+    revisions updated by then, purchases and web events dated by then.  Every table is read once for all snapshots: a
+    shopper's row gathers the figures of each.
     """
-    parts = []
-    for q_end in (dt.date(year, 3, 31), dt.date(year, 6, 30), dt.date(year, 9, 30), dt.date(year, 12, 31)):
-        cutoff = F.lit(q_end).cast("date")
-        sh = clean.current_shoppers(inp.raw("shoppers").filter(F.to_date("updated_at") <= cutoff))
-        pur = inp.purchases.filter(F.col("transaction_day") <= cutoff)
-        rfm = features.rfm_features(pur, as_of=q_end)
-        ev = inp.events.filter(F.to_date("event_date") <= cutoff)
-        beh = features.behavioral_features(ev, windows=(30,), as_of=q_end).select("customer_id",
-                                                                                    "engagement_score_30d")
-        base = (features.shopper_rfm(sh, rfm).join(beh, "customer_id", "left")
-                .select("recency_days", "frequency", "monetary_total",
-                        F.coalesce("engagement_score_30d", F.lit(0)).alias("engagement_score_30d"))
-                .withColumn("snapshot_date", cutoff))
-        parts.append(base)
-    allp = reduce(DataFrame.unionByName, parts)
-    long = allp.select("snapshot_date", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature_name"), F.col(c).cast("double").alias("value"))
+    ends = [dt.date(year, 3, 31), dt.date(year, 6, 30), dt.date(year, 9, 30), dt.date(year, 12, 31)]
+    day = lambda end: F.lit(end).cast("date")
+    known = inp.raw("shoppers").filter("customer_id is not null").groupBy("customer_id").agg(
+        F.min(utc_date("updated_at")).alias("since"))
+    by = lambda end, value: F.when(F.col("transaction_day") <= day(end), value)
+    bought = inp.purchases.filter(F.col("transaction_day") <= day(ends[-1])).groupBy("customer_id").agg(*[
+        F.struct(F.datediff(day(end), F.max(by(end, F.col("transaction_day")))).alias("recency_days"),
+                 F.count(by(end, F.lit(1))).alias("frequency"),
+                 F.sum(by(end, F.col("total_amount"))).alias("monetary_total")).alias(f"bought{i}")
+        for i, end in enumerate(ends)])
+    recent = lambda end: F.col("event_day").between(F.date_sub(day(end), 30), day(end))
+    # Repeated events are equal, so those outside all windows can go first.
+    events = inp.raw("web_events").withColumn("event_day", utc_date("event_date"))
+    events = clean.unique_events(events.filter(reduce(Column.__or__, [recent(end) for end in ends])))
+    active = events.groupBy("customer_id").agg(*[
+        F.sum(F.when(recent(end), event_value("event_type"))).alias(f"active{i}") for i, end in enumerate(ends)])
+    each = F.array(*[F.struct(day(end).alias("snapshot_date"), F.col(f"bought{i}").alias("bought"),
+                              F.col(f"active{i}").alias("engagement_score_30d")) for i, end in enumerate(ends)])
+    rows = (known.join(bought, "customer_id", "left").join(active, "customer_id", "left")
+            .select("since", F.explode(each).alias("s")).filter("since <= s.snapshot_date")
+            .select("s.snapshot_date", "s.bought.*", "s.engagement_score_30d"))
+    long = rows.select("snapshot_date", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature_name"), F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value"))
         for c in monitor.PROFILE_FEATURES])))
     return long.groupBy("snapshot_date", "feature_name").agg(F.avg("value").alias("mean"),
                                                              F.stddev_samp("value").alias("stddev"))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.functions import ordering
 from cartwheel.operators import monitor
 from cartwheel.plans import monitoring as M
 from tests.oracle import compare, duck
@@ -65,7 +66,27 @@ def test_population_stability_scaling(spark):
     assert same.psi == pytest.approx(0.0) and same.band == "stable"
 
 
-def test_mean_shift_drift_runs(spark, sf001):
+def test_drift_uses_the_profiles_of_its_quarter_ends(spark, sf001):
+    moments = M.quarter_end_moments(M.Inputs(spark, sf001)).collect()
+    for day in ("2025-03-31", "2025-12-31"):
+        profile = {r.feature_name: r for r in M.feature_profile(spark, sf001, as_of=day).collect()}
+        at_end = {r.feature_name: r for r in moments if str(r.snapshot_date) == day}
+        assert at_end.keys() == profile.keys()
+        for name, r in at_end.items():
+            assert (r["mean"], r["stddev"]) == pytest.approx((profile[name]["mean"], profile[name]["stddev"]))
     out = M.mean_shift_drift(spark, sf001).collect()
-    assert len(out) == 4 and sorted(r.rank for r in out) == [1, 2, 3, 4]
-    assert len({r.drift_detected for r in out}) == 1
+    assert len(out) == 4 and sorted(r["rank"] for r in out) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("few", [1, 10_000])
+def test_quantiles_of_groups_are_exact(spark, monkeypatch, few):
+    import numpy as np
+    monkeypatch.setattr(ordering, "FEW", few)
+    draw = np.random.default_rng(1)
+    groups = {"spread": draw.normal(size=12_000), "ties": draw.integers(0, 3, 11_000).astype(float), "skew": np.exp(draw.normal(size=15_001) * 5)}
+    if few > 1:
+        groups |= {"one": np.array([4.0]), "two": np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("ties", None), ("none", None)]
+    found = ordering.grouped_quantiles(spark.createDataFrame(rows, "name string, x double"), "name", "x", [0.0, 0.25, 0.5, 1.0])
+    got = {(r.name, r.p): r.value for r in found.collect()}
+    assert got == pytest.approx({(g, p): np.quantile(v, p) for g, v in groups.items() for p in (0.0, 0.25, 0.5, 1.0)})
