@@ -109,6 +109,6 @@ def repeat_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "sou
     """
     copies = (mix_sources(docs, doc_id, source, text, **options).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_n"))
               .agg(F.round(F.avg("copies")).cast("int").alias("_copies")))
-    return (docs.join(copies, F.col(doc_id).eqNullSafe(F.col("_id")) & (count_words(F.col(text)) == F.col("_n")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), count_words(F.col(text)).alias("n"))
+    return (rows.join(copies, F.col("id").eqNullSafe(F.col("_id")) & (F.col("n") == F.col("_n")))
+            .select(F.explode(F.array_repeat("row", F.col("_copies"))).alias("row")).select("row.*"))

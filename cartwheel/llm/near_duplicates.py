@@ -265,9 +265,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     keys = {"_id": F.coalesce(F.col("doc_id"), F.lit(0)), "_no_id": F.col("doc_id").isNull(), "_print": F.col("print")}
     linked = materialize(classes.filter("n_links > 0").select(stays.alias("_stays"), *[c.alias(k) for k, c in keys.items()])
                          .distinct())
-    marked = (docs.withColumns({"_id": F.coalesce(F.col(doc_id), F.lit(0)), "_no_id": F.col(doc_id).isNull(),
-                                "_print": F.md5(F.col(text))})
+    marked = (docs.select(F.struct("*").alias("row"), F.coalesce(F.col(doc_id), F.lit(0)).alias("_id"),
+                          F.col(doc_id).isNull().alias("_no_id"), F.md5(F.col(text)).alias("_print"))
               .join(linked, [*keys], "left").filter(F.coalesce("_stays", F.lit(True))))
     # Repeated rows of the one that stays are told apart from rows without a partner, which are never merged.
     own = F.when(F.col("_stays").isNull(), F.monotonically_increasing_id())
-    return marked.withColumn("_own", own).dropDuplicates([*keys, "_own"]).select(*docs.columns)
+    return marked.withColumn("_own", own).dropDuplicates([*keys, "_own"]).select("row.*")

@@ -24,7 +24,9 @@ def fold(folds: int) -> Column:
 
 def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule metrics and verdict of every document."""
-    return quality_rules.score_rules(table(spark, data_dir, "documents"), lang="lang")
+    judged = quality_rules.score_rules(table(spark, data_dir, "documents"), lang="lang")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,8 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
-    return mixing.mix_sources(table(spark, data_dir, "documents"))
+    return mixing.mix_sources(table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
