@@ -93,10 +93,21 @@ class _Fingerprints:
         prints, times = np.unique(np.concatenate(held), return_counts=True)
         buckets = np.arange(1 << self.spread)
         ends = np.searchsorted(prints >> np.uint64(64 - self.spread), np.append(buckets, len(buckets)).astype(np.uint64))
-        columns = (prints >> np.uint64(32 - self.spread)).astype(np.uint32), enough(times, self.least)
-        return pa.RecordBatch.from_arrays([pa.array(buckets.astype(np.int32)), *[pa.Array.from_buffers(
-            pa.binary(), len(buckets), [None, pa.py_buffer((ends * c.itemsize).astype(np.int32)), pa.py_buffer(c)])
-            for c in columns]], ["bucket", "prints", "times"])
+        prints, times = (prints >> np.uint64(32 - self.spread)).astype(np.uint32), enough(times, self.least)
+        spans = list(zip(ends[:-1].tolist(), ends[1:].tolist()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(buckets.astype(np.int32)), pa.array([packed(prints[a:b]) for a, b in spans], pa.binary()),
+             pa.array([times[a:b].tobytes() for a, b in spans], pa.binary())], ["bucket", "prints", "times"])
+
+
+def packed(prints: np.ndarray) -> bytes:
+    """Sorted 32-bit numbers as their steps, all first bytes before all second ones and so on, which compresses well."""
+    return np.diff(prints, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint32).ravel(), dtype=np.uint32)
 
 
 def enough(times: np.ndarray, least: int) -> np.ndarray:
@@ -106,8 +117,8 @@ def enough(times: np.ndarray, least: int) -> np.ndarray:
 
 def frequent_bits(bucket: pa.Table, spread: int, least: int) -> pa.Table:
     """The part of the filter that belongs to a bucket: a bit for each fingerprint counted ``least`` times or more."""
-    joined = lambda name, kind: np.frombuffer(b"".join(bucket.column(name).to_pylist()), kind)
-    prints, times = joined("prints", np.uint32), joined("times", np.min_scalar_type(least))
+    prints = np.concatenate([unpacked(data) for data in bucket.column("prints").to_pylist()])
+    times = np.frombuffer(b"".join(bucket.column("times").to_pylist()), np.min_scalar_type(least))
     order = np.argsort(prints, kind="stable")
     prints, first = np.unique(prints[order], return_index=True)
     total = np.add.reduceat(times[order], first, dtype=np.int64) if len(first) else first

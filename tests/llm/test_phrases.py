@@ -67,3 +67,8 @@ def test_one_long_text_and_no_rows(spark, odd_texts):
     assert [tuple(r) for r in found] == list(brute_force([(longest, "en", 1)], 200, 2000))
     assert mine_phrases(spark.createDataFrame([], DOCS)).collect() == []
     assert mine_phrases(spark.createDataFrame([(None, None, 1), ("a b", "en", 1)], DOCS)).collect() == []
+
+
+def test_packed_numbers_come_back():
+    prints = np.sort(np.random.default_rng(2).integers(0, 1 << 32, 1000, dtype=np.uint32))
+    assert (phrases.unpacked(phrases.packed(prints)) == prints).all() and not len(phrases.unpacked(phrases.packed(prints[:0])))
