@@ -12,7 +12,7 @@ from cartwheel.functions.columns import churn_risk_band
 from cartwheel.operators import evaluate as E
 from cartwheel.operators import features as FT
 from cartwheel.operators import models as M
-from cartwheel.operators import monitor, scores
+from cartwheel.operators import clean, monitor, scores
 from cartwheel.plans import customers
 from cartwheel.plans.inputs import Inputs
 from cartwheel.plans.monitoring import activity_30d, quarter_end_moments
@@ -92,8 +92,8 @@ def churn_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised importance and rank of every churn model input."""
-    return M.feature_importance(spark, ChurnModel(spark, data_dir).model)
+    """Normalised importance and rank of every input of the saved churn model, which is trained first if there is none."""
+    return M.feature_importance(spark, load_or_train_churn(spark, data_dir))
 
 
 def load_or_train_churn(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -127,7 +127,10 @@ def features_before(inp: Inputs, cutoff) -> DataFrame:
     c = F.lit(cutoff).cast("date")
     pur = inp.purchases.filter(F.col("transaction_day") < c)
     rfm = FT.rfm_features(pur, as_of=cutoff)
-    beh = FT.behavioral_features(inp.events.filter(F.to_date("event_date") < c), windows=(30,), as_of=cutoff)
+    # Repeats of an event are equal, so the scan may skip all other days before they are dropped.
+    recent = inp.raw("web_events").filter((F.col("event_date") >= F.date_sub(c, 30).cast("timestamp"))
+                                          & (F.col("event_date") < c.cast("timestamp")))
+    beh = FT.behavioral_features(clean.unique_events(recent), windows=(30,), as_of=cutoff)
     hist = FT.campaign_history(inp.exposures.filter(F.col("exposure_date") < c),
                                inp.responses.filter(F.col("response_date") < c))
     j = inp.shoppers.select("customer_id").join(rfm, "customer_id", "left").join(beh, "customer_id", "left") \

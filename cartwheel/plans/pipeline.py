@@ -23,6 +23,9 @@ from cartwheel.sources.tables import RAW_SCHEMAS, SOURCE_TABLES, publish_table,
 # Retention band per silver table; every other table must keep 99-100% of its rows.
 RETENTION_BANDS = {"purchases": (0.50, 0.70)}
 
+# Some 250 MB of compressed purchases.
+ROWS_PER_FILE = 5_000_000
+
 # Primary key of each source table.
 KEYS = {"shoppers": "customer_id", "products": "product_id", "purchases": "transaction_id",
         "campaigns": "campaign_id", "campaign_exposures": "exposure_id", "campaign_responses": "response_id",
@@ -138,9 +141,12 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_purchases_by_customer(spark: SparkSession, data_dir: str, num_files: int | None = None) -> DataFrame:
-    """Rewrite raw purchases into customer-range clustered files at a new location."""
+    """Rewrite raw purchases into customer-range clustered files at a new location.
+
+    Files have about ``ROWS_PER_FILE`` rows at every size of the table, except that a customer is never split.
+    """
     raw = read_raw(spark, data_dir, "purchases")
-    n = num_files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
+    n = num_files or -(-raw.count() // ROWS_PER_FILE) or 1
     path = layer_path(spark, "maintenance", f"purchases_by_customer_{uuid.uuid4().hex[:8]}")
     compact_clustered(raw, path, ["customer_id"], n)
     return spark.read.parquet(path)
