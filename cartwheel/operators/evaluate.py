@@ -164,3 +164,11 @@ def stratified_split(df: DataFrame, label: str, key: str, test: float = 0.2, see
     out = ranked.join(F.broadcast(per), label)
     return out.withColumn("split", F.when(F.col("_rn") - F.col("_off") <= quota, "test").otherwise("train")) \
               .drop("_h", "_rn", "_n", "_off")
+
+
+def regression_errors(scored: DataFrame, baseline: float, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
+    """Mean absolute and root mean squared error of estimates, beside those of always predicting ``baseline``."""
+    errors = {"": F.col(actual) - F.col(predicted), "baseline_": F.col(actual) - F.lit(baseline)}
+    return scored.agg(F.count(F.lit(1)).alias("rows"), *[
+        c for name, e in errors.items()
+        for c in (F.avg(F.abs(e)).alias(f"{name}mae"), F.sqrt(F.avg(e * e)).alias(f"{name}rmse"))])

@@ -178,6 +178,35 @@ def churn_labels(shoppers: DataFrame, rfm: DataFrame) -> DataFrame:
                        churn_risk_category(lab, F.col("recency_days")).alias("churn_risk_category"))
 
 
+def value_history(purchases: DataFrame, days: int = 180) -> DataFrame:
+    """What was known of each buyer at the latest purchase date and ``days`` before it, and what they spent in between.
+
+    ``now`` and ``past`` hold the same features as of the two dates, ``past`` being null for buyers without a purchase
+    by then; ``spent`` is 0 for buyers who bought nothing since.  One aggregation makes them all.
+    """
+    dated = with_scalars(purchases.select("customer_id", "transaction_day", "total_amount"),
+                         latest_day(purchases, "transaction_day", "end"))
+    dated = dated.withColumn("start", F.date_sub("end", days))
+    early = F.col("transaction_day") <= F.col("start")
+
+    def measures(rows: F.Column, name: str) -> list[F.Column]:
+        day, amount = F.when(rows, F.col("transaction_day")), F.when(rows, F.col("total_amount"))
+        return [F.count(day).alias(f"{name}_count"), F.sum(amount).alias(f"{name}_sum"),
+                F.min(day).alias(f"{name}_first"), F.max(day).alias(f"{name}_last")]
+
+    def features(name: str, as_of: str) -> F.Column:
+        # Amounts are in cents at most; rounding removes what the order of summation adds.
+        total = F.round(f"{name}_sum", 2)
+        return F.when(F.col(f"{name}_count") > 0, F.struct(
+            F.datediff(as_of, f"{name}_last").alias("recency_days"), F.col(f"{name}_count").alias("frequency"),
+            total.alias("monetary_total"), (total / F.col(f"{name}_count")).alias("monetary_avg"),
+            F.datediff(f"{name}_last", f"{name}_first").alias("customer_lifetime_days")))
+
+    spent = F.sum(F.when(early, F.lit(0.0)).otherwise(F.col("total_amount"))).alias("spent")
+    per = dated.groupBy("customer_id", "start", "end").agg(*measures(F.lit(True), "now"), *measures(early, "past"), spent)
+    return per.select("customer_id", features("now", "end").alias("now"), features("past", "start").alias("past"), "spent")
+
+
 def low_activity_label(rfm: DataFrame) -> DataFrame:
     return rfm.select("customer_id", "recency_days", "frequency",
                       F.when((F.col("recency_days") > 90) & (F.col("frequency") < 3), 1).otherwise(0)

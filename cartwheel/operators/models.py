@@ -13,6 +13,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ FOREST_FEATURES = ["recency_days", "frequency", "monetary_total", "avg_response_
                    "conversion_rate", "event_count_30d", "engagement_score_30d"]
 SEARCH_FEATURES = ["recency_days", "frequency", "monetary_total", "avg_response_value"]
 POINT_IN_TIME_FEATURES = ["recency_days", "frequency", "monetary_total", "monetary_avg"]
+VALUE_FEATURES = ["recency_days", "frequency", "monetary_total", "monetary_avg", "customer_lifetime_days"]
 LEADERBOARD_FEATURES = MONEY + ["customer_lifetime_days"] + _act(30) + BROWSE + RATES
 
 LABEL_INPUTS = {"churn": ("recency_days", "frequency", "account_status", "is_churned")}
@@ -73,6 +75,15 @@ def forest(features: list[str], label: str = "label", num_trees: int = 100, max_
     return Pipeline(stages=stages + [rf])
 
 
+def value_forest(features: list[str], label: str = "label", num_trees: int = 50, max_depth: int = 5, min_leaf: int = 5,
+                 seed: int = 42) -> Pipeline:
+    """Regression trees; an estimate is a mean of observed values, so it is never negative where those aren't."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="features"),
+        RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=num_trees, maxDepth=max_depth,
+                              minInstancesPerNode=min_leaf, seed=seed)])
+
+
 def logistic(features: list[str], label: str = "label") -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep"),

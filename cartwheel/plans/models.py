@@ -168,6 +168,38 @@ def point_in_time_churn_training(spark: SparkSession, data_dir: str) -> DataFram
         layer_path(spark, "gold", "point_in_time_churn_scores"))
 
 
+def lifetime_value_forecast(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Each buyer's spend in the next ``days``, by a forest that learned from the last ``days``, with a backtest.
+
+    A fifth of the buyers known before the backtest is held out; their errors go to the metrics table, beside those of
+    predicting the mean.  Where nobody bought before the backtest, nothing can be learned and all estimates are null.
+    """
+    purchases = Inputs(spark, data_dir).purchases.filter("total_amount > 0 and total_amount < 100000")
+    buyers = materialize(FT.value_history(purchases, days))
+    known = buyers.filter("past is not null").select("customer_id", F.lit(0).alias("_class"))
+    held_out = E.stratified_split(known, "_class", "customer_id").select(
+        "customer_id", (F.col("split") == "test").alias("is_holdout"))
+    past = materialize(buyers.join(held_out, "customer_id").select("customer_id", "past.*", "spent", "is_holdout"))
+    train = past.filter(~F.col("is_holdout"))
+    mean = train.agg(F.avg("spent")).first()[0]
+    if mean is None:
+        nothing = F.lit(None).cast("double")
+        out = buyers.select("customer_id", nothing.alias("actual_value"), F.lit(None).cast("boolean").alias("is_holdout"),
+                            nothing.alias("backtest_value"), nothing.alias("predicted_value"))
+        return publish_table(out, layer_path(spark, "gold", "lifetime_value"))
+    model = M.fit(M.value_forest(M.VALUE_FEATURES, label="spent"), train)
+    model.write().overwrite().save(layer_path(spark, "models", "lifetime_value"))
+    backtest = model.transform(past).select("customer_id", F.col("spent").alias("actual_value"), "is_holdout",
+                                            F.col("prediction").alias("backtest_value"))
+    write_table(E.regression_errors(backtest.filter("is_holdout"), mean, "actual_value", "backtest_value"),
+                layer_path(spark, "gold", "lifetime_value_metrics"))
+    ahead = model.transform(buyers.select("customer_id", "now.*")).select(
+        "customer_id", F.col("prediction").alias("predicted_value"))
+    out = ahead.join(backtest, "customer_id", "left").select(
+        "customer_id", "actual_value", "is_holdout", "backtest_value", "predicted_value")
+    return publish_table(out, layer_path(spark, "gold", "lifetime_value"))
+
+
 def _as_of(inp: Inputs):
     return inp.purchases.agg(F.max("transaction_day")).first()[0]
 
