@@ -100,18 +100,18 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``table`` holds the machine's landmarks, weighted and summed by subsequence; the rest makes a probability."""
+    """``table`` holds the machine's landmarks, weighted and summed by subsequence; the rest makes a probability.
+
+    A word whose margin is above ``alone`` makes a text toxic without a second one.
+    """
 
     table: np.ndarray
     bias: float
     slope: float
     intercept: float
+    alone: float = float("inf")
 
     def word_margins(self, words: list[str]) -> np.ndarray:
-        """Signed distances of words; what lies beyond the machine's own margins of -1 and 1 counts as that."""
-        return np.clip(self.raw_margins(words), -1, 1)
-
-    def raw_margins(self, words: list[str]) -> np.ndarray:
         out = np.zeros(len(words))
         by_length = sorted(range(len(words)), key=[len(w) for w in words].__getitem__)  # short rows stay short
         for at in range(0, len(words), 4_000):
@@ -124,10 +124,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.intercept, -30, 30)))
 
 
-def text_margin(margins: list[float]) -> float:
-    """A text's margin, from its two worst words; the second counts more, as one odd word alone says little."""
+def text_margin(margins: list[float], alone: float) -> float:
+    """A text's margin, from its two worst words; the second counts more, as one odd word alone says little.
+
+    What lies beyond the machine's own margins of -1 and 1 counts as that, but for a word above ``alone``: it is enough.
+    """
     second, first = sorted([-1.0, -1.0, *margins])[-2:]
-    return 0.4 * first + 0.6 * second
+    return 1.0 if first > alone else 0.4 * min(first, 1.0) + 0.6 * min(second, 1.0)
 
 
 def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6, seed: int = 0) -> ToxicityModel:
@@ -136,7 +139,9 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6
     A text's label does not say which of its words are to blame.  Landmarks are the words whose subsequences are much
     more frequent in toxic texts than in others.  Then, in turns, each toxic text names its worst words under the
     present machine as positive examples, clean texts name theirs as negative ones, and the machine is fitted again on
-    the words' Nystroem features.  Without examples of both labels every text scores 0.
+    the words' Nystroem features.  Every fifth clean text takes part in the last turn only.  Until then the machine
+    has not seen them, so the worst word of those that it finds clean tells how bad a word must be to count alone.
+    Without examples of both labels every text scores 0.
     """
     bags = [sorted({p for w in clean_words(t) for p in pieces(w).values() if len(p) > 2}) for t, _ in examples]
     labels = np.array([y for _, y in examples])
@@ -146,6 +151,10 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6
     alphabet = sorted(set().union(*vocabulary))
     index = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.array([index[w] for w in bag], np.int64) for bag in bags]
+    every_bag, every_label = bags, labels
+    kept_out = np.flatnonzero(labels == 0)[4::5]
+    left_out = set(kept_out.tolist())
+    bags, labels = [bag for i, bag in enumerate(bags) if i not in left_out], np.delete(labels, kept_out)
     seen = np.zeros((2, SLOTS))
     for bag, y in zip(bags, labels):
         if len(bag):
@@ -154,7 +163,7 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6
     rates = (seen + 0.1) / (np.bincount(labels, minlength=2)[:, None] + 1)
     # Subsequences of a single toxic text prove nothing.
     odds = np.where(seen[1] >= 2, np.log(rates[1] / rates[0]), np.minimum(0, np.log(rates[1] / rates[0])))
-    margins = ToxicityModel(odds * np.minimum(1, seen.sum(axis=0) / 5), 0, 1, 0).raw_margins(vocabulary)
+    margins = ToxicityModel(odds * np.minimum(1, seen.sum(axis=0) / 5), 0, 1, 0).word_margins(vocabulary)
     draw = np.random.default_rng(seed)
     toxic_texts = np.bincount(np.concatenate([bag for bag, y in zip(bags, labels) if y]), minlength=len(vocabulary))
     support = max(2, 0.01 * labels.sum())
@@ -166,7 +175,12 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6
     chosen = _Landmarks([vocabulary[i] for i in [*bad, *other]])
     root = _inverse_root(chosen.kernel(chosen.words))
     good, trusted = np.zeros(0, np.int64), False
-    for _ in range(rounds):
+    alone = float("inf")
+    for turn in range(rounds):
+        if turn == rounds - 1:
+            bags, labels = every_bag, every_label
+            unseen = [margins[every_bag[i]].tolist() for i in kept_out if len(every_bag[i])]
+            alone = max([1.0, *(max(found) for found in unseen if text_margin(found, alone) < 0)]) if unseen else alone
         # Clean words stay examples once named; else the machine would forget them.
         good = np.union1d(good, [i for bag, y in zip(bags, labels) if not y for i in bag[np.argsort(-margins[bag])[:8]]])
         good = good.astype(np.int64)
@@ -185,9 +199,9 @@ def train(examples: list[tuple[str, int]], landmarks: int = 400, rounds: int = 6
         cost = np.where(signs > 0, len(good) / max(1, (1 + ALTERED) * len(worst)), 1.0).clip(0.2, 5) * np.where(signs > 0, 0.3, 1.0)
         weights = fit_hinge([(every, f) for f in features], signs, features.shape[1], cost, epochs=15, seed=seed)
         model = ToxicityModel(chosen.table(root @ weights[:-1]), float(weights[-1]), 1.0, 0.0)
-        margins, trusted = model.raw_margins(vocabulary), True
-    scored = np.array([text_margin(np.clip(margins[bag], -1, 1).tolist()) for bag in bags])
-    return replace(model, **dict(zip(("slope", "intercept"), fit_sigmoid(scored, labels))))
+        margins, trusted = model.word_margins(vocabulary), True
+    scored = np.array([text_margin(margins[bag].tolist(), alone) for bag in bags])
+    return replace(model, alone=alone, **dict(zip(("slope", "intercept"), fit_sigmoid(scored, labels))))
 
 
 class _Landmarks:
@@ -245,7 +259,8 @@ class _Score:
                 if margin > self.least:
                     worst.setdefault(word, {})[place] = margin
             suspicious.update((w, worst_two(margins)) for w, margins in worst.items())
-            margins = np.array([text_margin([m for w in bag & suspicious.keys() for m in suspicious[w]]) for bag in bags])
+            margins = np.array([text_margin([m for w in bag & suspicious.keys() for m in suspicious[w]], model.alone)
+                                for bag in bags])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.probability(margins))],
                                              ["doc_id", "score"])
 

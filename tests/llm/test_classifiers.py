@@ -58,6 +58,14 @@ def test_short_insults_with_a_letter_put_in_are_found(documents):
     assert found >= 54 and all(s < 0.5 for s in scores[60:]), found
 
 
+def test_one_insult_is_enough(documents):
+    draw = random.Random(5)
+    insults = ["numbskull", "dimwitted", "blockhead", "nitwitted"]  # made up for the test
+    texts = [" ".join([prose(draw), draw.choice(insults), prose(draw)]) for _ in range(40)]
+    scores = toxicity_of(documents, insults, texts + [prose(draw, 120) for _ in range(60)])
+    assert all(s >= 0.5 for s in scores[:40]) and all(s < 0.5 for s in scores[40:])
+
+
 def test_quality_is_learned_from_the_look_of_texts(documents, odd_texts):
     draw = random.Random(6)
     spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | "), lambda t: t.replace(" ", "### "),
