@@ -40,7 +40,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec_
     asked = materialize(usable.filter("q").select("id", "v").distinct().mapInArrow(_pack, packed)
                         .toDF("qn", "qids", "qdata"))
     held = materialize(usable.select("id", "v").mapInArrow(_pack, packed))
-    same_length = F.octet_length("data") * F.col("qn") == F.octet_length("qdata") * F.col("n")
+    # These products pass 32 bits where both blocks are full.
+    same_length = (F.octet_length("data").cast("long") * F.col("qn")
+                   == F.octet_length("qdata").cast("long") * F.col("n"))
     found = held.crossJoin(asked).filter(same_length)
     partial = found.mapInArrow(_Scorer(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -68,7 +70,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Scorer:
     """Scatter the weighted postings of each query term into dense score rows, then select each row's best."""
 
-    def __init__(self, k: int, rows: int = 256):
+    def __init__(self, k: int, rows: int = 16):  # few enough for their scores to stay in the cache
         self.k, self.rows = k, rows
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 import random
 from math import floor, inf, nan
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cartwheel.llm import exact_search
@@ -37,3 +38,15 @@ def test_ties_go_to_the_smaller_id_and_few_candidates_all_return(spark):
     assert search(spark, rows, 10) == brute_force(rows, 10)
     assert search(spark, rows, 2) == [(0, 1, 1, 1048576), (0, 2, 2, 1048576), (5, 1, 0, 1048576), (5, 2, 1, 1048576)]
     assert search(spark, [(0, [1.0])], 3) == []
+
+
+def test_large_blocks_of_queries_meet_large_blocks_of_candidates(spark):
+    n, size = 1000, 300
+    vectors = spark.range(n).coalesce(1).select(
+        F.col("id").alias("vec_id"), F.expr(f"transform(sequence(1, {size}), x -> id * x * x % 101)").alias("vector"))
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(vectors, F.lit(True), 2).collect()}
+    rows = np.arange(n)[:, None] * np.arange(1, size + 1) ** 2 % 101
+    scores = rows @ rows.T
+    np.fill_diagonal(scores, -1)
+    order = np.argsort(-scores, axis=1, kind="stable")
+    assert found == {(q, k + 1): (order[q, k], scores[q, order[q, k]]) for q in range(n) for k in range(2)}
