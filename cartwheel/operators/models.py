@@ -1,8 +1,8 @@
 """Classification models on the shopper feature table (Spark MLlib pipelines).
 
 Models are ``Pipeline(VectorAssembler, classifier)``; the feature list lives in
-the saved pipeline, so scoring can never drift from training.  Training frames
-are persisted around fits and released after.  Probabilities are read with
+the saved pipeline, so scoring can never drift from training.  The columns that a
+model learns from are dealt over few partitions and persisted around its fit.  Probabilities are read with
 ``vector_to_array`` (JVM side, no Python UDF).
 """
 
@@ -18,6 +18,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.sources.storage import deal_for_training
+
 
 def _act(n: int) -> list[str]:
     return [f"event_count_{n}d", f"session_count_{n}d", f"engagement_score_{n}d"]
@@ -91,8 +93,14 @@ def logistic(features: list[str], label: str = "label") -> Pipeline:
         LogisticRegression(labelCol=label, featuresCol="features", maxIter=100)])
 
 
+def learned_columns(pipeline: Pipeline, train: DataFrame) -> DataFrame:
+    """The inputs and the label of a pipeline, dealt for training."""
+    first, *_, last = pipeline.getStages()
+    return deal_for_training(train.select(*dict.fromkeys([*first.getInputCols(), last.getLabelCol()])))
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    t = train.persist()
+    t = learned_columns(pipeline, train).persist()
     try:
         return pipeline.fit(t)
     finally:
@@ -145,7 +153,7 @@ def cross_validate_forest(train: DataFrame, features: list[str], label: str = "l
             .addGrid(rf.subsamplingRate, [0.7, 0.8]).build())
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=parallelism,
                         evaluator=BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC"))
-    t = train.persist()
+    t = learned_columns(pipe, train).persist()
     try:
         model = cv.fit(t)
     finally:

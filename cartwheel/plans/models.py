@@ -50,7 +50,8 @@ class ChurnModel:
         M.check_no_leakage(M.CHURN_FEATURES, M.LABEL_INPUTS["churn"])
         data = churn_training_table(self.inp)
         split = E.stratified_split(data.select("customer_id", "churn_label"), "churn_label", "customer_id")
-        self.data = data.join(split.select("customer_id", "split"), "customer_id")
+        # Read by the fit and by every metric.
+        self.data = materialize(data.join(split.select("customer_id", "split"), "customer_id"))
         self.model = M.fit(M.gbt(M.CHURN_FEATURES, max_iter=max_iter), self.data.filter(F.col("split") == "train"))
         self.test = M.score(self.model, self.data.filter(F.col("split") == "test"))
 
