@@ -212,7 +212,7 @@ def propensity_scoring(spark: SparkSession, data_dir: str, days: int = 30) -> Da
     cutoff = as_of - dt.timedelta(days=days)
     feats = features_before(inp, cutoff)
     lab = FT.purchase_label(inp.shoppers, inp.purchases, days, as_of=as_of)
-    data = feats.join(lab, "customer_id").withColumn("label", F.col(f"purchased_{days}d").cast("double"))
+    data = materialize(feats.join(lab, "customer_id").withColumn("label", F.col(f"purchased_{days}d").cast("double")))
     split = E.stratified_split(data.select("customer_id", "label"), "label", "customer_id")
     data = data.join(split.select("customer_id", "split"), "customer_id")
     model = M.fit(M.gbt(M.PROPENSITY_FEATURES), data.filter(F.col("split") == "train"))

@@ -1,13 +1,14 @@
 """Learners pass over their rows hundreds of times, so these come in few, even partitions."""
 
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from cartwheel.operators import models as M
+from cartwheel.plans import models
 from cartwheel.sources.storage import deal_for_training
 
 
-
 def test_a_model_learns_from_few_partitions(spark, monkeypatch):
     scattered = spark.range(1000).repartition(150).select(
         "id", F.col("id").cast("double").alias("x"), (F.col("id") % 2).cast("double").alias("label"))
@@ -24,3 +25,19 @@ def test_partitions_are_even_and_bounded(spark):
     assert busy.rdd.getNumPartitions() == min(cores, 100) and bounded.rdd.getNumPartitions() == max(min(cores, 100), 50)
     assert bounded.exceptAll(rows).isEmpty() and bounded.count() == 1000
     assert deal_for_training(rows.filter("id < 0")).count() == 0
+
+
+class Fitting(Exception):
+    """Stops a job where it begins to fit."""
+
+
+@pytest.mark.parametrize("job", [models.propensity_scoring])
+def test_a_training_table_is_computed_once(spark, sf001, monkeypatch, job):
+    """Fits, scores and metrics read a written table, not all raw tables again."""
+    def fit(pipeline, train):
+        raise Fitting(train.inputFiles())
+    monkeypatch.setattr(M, "fit", fit)
+    monkeypatch.setattr(M, "cross_validate_forest", lambda train, features: fit(None, train))
+    with pytest.raises(Fitting) as fitting:
+        job(spark, sf001)
+    assert fitting.value.args == ([],)
