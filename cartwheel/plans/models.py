@@ -228,8 +228,8 @@ def propensity_scoring(spark: SparkSession, data_dir: str, days: int = 30) -> Da
 def dormant_balance_activation(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Unredeemed balance per buyer, redemption probability and activation priority."""
     inp = Inputs(spark, data_dir)
-    bal = FT.dormant_balance(inp.rfm, inp.responses, inp.exposures)
-    write_table(bal, layer_path(spark, "gold", "dormant_balance"))
+    bal = publish_table(FT.dormant_balance(inp.rfm, inp.responses, inp.exposures),
+                        layer_path(spark, "gold", "dormant_balance"))
     last_resp = inp.responses.agg(F.max("response_date")).first()[0]
     cutoff = last_resp - dt.timedelta(days=days)
     feats = features_before(inp, cutoff)
@@ -239,9 +239,9 @@ def dormant_balance_activation(spark: SparkSession, data_dir: str, days: int = 3
                                 inp.exposures).select("customer_id", "balance", "days_since_redemption")
     hits = (inp.responses.filter((F.col("response_type") == "Purchase") & (F.col("response_date") >= F.lit(cutoff)))
             .select("customer_id").distinct().withColumn("label", F.lit(1.0)))
-    data = (bal.select("customer_id").join(feats, "customer_id").join(before, "customer_id", "left")
-            .fillna(0, subset=["balance"]).fillna(9999, subset=["days_since_redemption"])
-            .join(hits, "customer_id", "left").fillna(0.0, subset=["label"]))
+    data = materialize(bal.select("customer_id").join(feats, "customer_id").join(before, "customer_id", "left")
+                       .fillna(0, subset=["balance"]).fillna(9999, subset=["days_since_redemption"])
+                       .join(hits, "customer_id", "left").fillna(0.0, subset=["label"]))
     train, test = hash_split(data, 0.8)
     model = M.fit(M.gbt(M.REDEMPTION_FEATURES), train)
     write_holdout_auc(M.score(model, test), "redemption_metrics")
