@@ -252,11 +252,14 @@ def dormant_balance_activation(spark: SparkSession, data_dir: str, days: int = 3
 
 
 def forest_table(inp: Inputs, lookback: int = 90) -> DataFrame:
-    """Forest inputs: recency/frequency before a cutoff ``lookback`` days back; label low_activity now."""
+    """Forest inputs: recency/frequency before a cutoff ``lookback`` days back; label low_activity now.
+
+    They are computed once, as the fits and every metric read them.
+    """
     as_of = _as_of(inp)
     feats = features_before(inp, as_of - dt.timedelta(days=lookback))
     lab = FT.low_activity_label(inp.rfm).select("customer_id", F.col("low_activity").cast("double").alias("label"))
-    return feats.join(lab, "customer_id")
+    return materialize(feats.join(lab, "customer_id"))
 
 
 def random_forest_churn(spark: SparkSession, data_dir: str) -> DataFrame:
