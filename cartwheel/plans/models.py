@@ -292,8 +292,8 @@ def holdout_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     as_of = _as_of(inp)
     feats = features_before(inp, as_of - dt.timedelta(days=90))
-    data = feats.join(inp.churn_labels.select("customer_id", F.col("churn_label").cast("double").alias("label")),
-                      "customer_id")
+    labels = inp.churn_labels.select("customer_id", F.col("churn_label").cast("double").alias("label"))
+    data = materialize(feats.join(labels, "customer_id"))
     train, test = hash_split(data)
     rows = []
     for i, (trees, depth, leaf) in enumerate(SEARCH_CONFIGS, start=1):
