@@ -268,7 +268,7 @@ def random_forest_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = hash_split(data)
     model = M.fit(M.forest(M.FOREST_FEATURES), train)
     model.write().overwrite().save(layer_path(spark, "models", "random_forest"))
-    s = M.score(model, test)
+    s = materialize(M.score(model, test))
     m = {"auc": M.binary_metrics(s)["auc"], **M.weighted_metrics(s)}
     return spark.createDataFrame(sorted(m.items()), "metric string, value double")
 
