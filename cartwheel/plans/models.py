@@ -308,7 +308,7 @@ def holdout_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees, random forest and logistic regression (baseline) on one stratified split."""
     inp = Inputs(spark, data_dir)
-    data = churn_training_table(inp)
+    data = materialize(churn_training_table(inp))
     split = E.stratified_split(data.select("customer_id", "churn_label"), "churn_label", "customer_id")
     data = data.join(split.select("customer_id", "split"), "customer_id")
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")

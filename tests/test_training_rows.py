@@ -31,7 +31,7 @@ class Fitting(Exception):
     """Stops a job where it begins to fit."""
 
 
-@pytest.mark.parametrize("job", [models.propensity_scoring, models.dormant_balance_activation, models.cross_validated_forest, models.holdout_model_search, models.random_forest_churn])
+@pytest.mark.parametrize("job", [models.propensity_scoring, models.dormant_balance_activation, models.cross_validated_forest, models.holdout_model_search, models.random_forest_churn, models.model_leaderboard])
 def test_a_training_table_is_computed_once(spark, sf001, monkeypatch, job):
     """Fits, scores and metrics read a written table, not all raw tables again."""
     def fit(pipeline, train):
