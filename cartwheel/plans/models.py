@@ -41,14 +41,15 @@ def hash_split(data: DataFrame, train: float = 0.7) -> tuple[DataFrame, DataFram
 class ChurnModel:
     """Trains the churn GBT on a stratified 80/20 split and keeps its holdout scores.
 
-    Training leaves the saved model alone; ``save`` replaces it.
+    Training leaves the saved model alone; ``save`` replaces it.  ``table`` is the written training table of a job that
+    has one already.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_iter: int = 100):
+    def __init__(self, spark: SparkSession, data_dir: str, max_iter: int = 100, table: DataFrame | None = None):
         self.spark = spark
-        self.inp = Inputs(spark, data_dir)
         M.check_no_leakage(M.CHURN_FEATURES, M.LABEL_INPUTS["churn"])
-        data = churn_training_table(self.inp)
+        # Read by the split and by the join with it.
+        data = materialize(churn_training_table(Inputs(spark, data_dir))) if table is None else table
         split = E.stratified_split(data.select("customer_id", "churn_label"), "churn_label", "customer_id")
         # Read by the fit and by every metric.
         self.data = materialize(data.join(split.select("customer_id", "split"), "customer_id"))
@@ -97,11 +98,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.feature_importance(spark, load_or_train_churn(spark, data_dir))
 
 
-def load_or_train_churn(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved churn model; the first one is trained and saved where there is none yet."""
+def load_or_train_churn(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> PipelineModel:
+    """The saved churn model; the first one is trained and saved where there is none yet, on ``table`` if given."""
     path = layer_path(spark, "models", "churn")
     if not path_exists(spark, path):
-        ChurnModel(spark, data_dir).save()
+        ChurnModel(spark, data_dir, table=table).save()
     return PipelineModel.load(path)
 
 

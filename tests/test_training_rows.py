@@ -1,11 +1,13 @@
 """Learners pass over their rows hundreds of times, so these come in few, even partitions."""
 
+import functools
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from cartwheel.operators import models as M
-from cartwheel.plans import models
+from cartwheel.plans import explain, models, streams
 from cartwheel.sources.storage import deal_for_training
 
 
@@ -41,3 +43,17 @@ def test_a_training_table_is_computed_once(spark, sf001, monkeypatch, job):
     with pytest.raises(Fitting) as fitting:
         job(spark, sf001)
     assert fitting.value.args == ([],)
+
+
+@pytest.mark.parametrize("job", [models.churn_holdout_predictions])
+def test_a_first_run_derives_the_features_once(spark, sf001, monkeypatch, tmp_path, job):
+    """Where no churn model is saved yet, it is trained on the same written table that is scored."""
+    monkeypatch.setattr(M, "gbt", functools.partial(M.gbt, max_iter=1, max_depth=2))
+    derived, derive = [], models.churn_training_table
+    monkeypatch.setattr(models, "churn_training_table", lambda inp: derived.append(inp) or derive(inp))
+    spark.conf.set("spark.cartwheel.warehouse", str(tmp_path))
+    try:
+        assert not job(spark, sf001).isEmpty()
+    finally:
+        spark.conf.unset("spark.cartwheel.warehouse")
+    assert len(derived) == 1
