@@ -109,9 +109,8 @@ def load_or_train_churn(spark: SparkSession, data_dir: str, table: DataFrame | N
 def weekly_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every shopper with the saved churn model plus value and engagement scores."""
     inp = Inputs(spark, data_dir)
-    model = load_or_train_churn(spark, data_dir)
-    feats = churn_training_table(inp).fillna(0, subset=M.CHURN_FEATURES)
-    s = M.score(model, feats)
+    feats = materialize(churn_training_table(inp))
+    s = M.score(load_or_train_churn(spark, data_dir, feats), feats)
     value = scores.customer_value_score(inp.shopper_rfm).select("customer_id", F.col("value_score"))
     eng = scores.engagement_score(activity_30d(inp)).select("customer_id", "engagement")
     p = F.col("probability_1")
