@@ -331,9 +331,9 @@ def automated_retraining(spark: SparkSession, data_dir: str, schedule_due: bool
     retrain no challenger is trained, and its metrics are null.
     """
     inp = Inputs(spark, data_dir)
-    champion = load_or_train_churn(spark, data_dir)
+    table = materialize(churn_training_table(inp))
+    champion = load_or_train_churn(spark, data_dir, table)
     drift = monitor.mean_shift_drift(quarter_end_moments(inp))
-    table = churn_training_table(inp)
     outcomes = inp.raw("churn_outcomes")
     live = (M.score(champion, table).join(FT.latest_features(outcomes, ts="event_timestamp"), "customer_id")
             .select(F.col("is_churned").alias("churn_label"), F.col("prediction").alias("churn_prediction")))
@@ -341,7 +341,7 @@ def automated_retraining(spark: SparkSession, data_dir: str, schedule_due: bool
     outcome = (float(decision.accuracy), decision.reasons, bool(decision.retrain))
     compared = (None, None, None, None, False)
     if decision.retrain:
-        compared = promote_if_better(champion, ChurnModel(spark, data_dir))
+        compared = promote_if_better(champion, ChurnModel(spark, data_dir, table=table))
     return spark.createDataFrame(
         [(*outcome, *compared)],
         "live_accuracy double, reasons string, retrain boolean, champion_accuracy double, "
