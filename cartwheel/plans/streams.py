@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.models import CHURN_FEATURES, score as model_scores
 from cartwheel.plans import models
 from cartwheel.plans.inputs import Inputs
+from cartwheel.sources.storage import materialize
 from cartwheel.sources.tables import publish_table
 from cartwheel.sources.versions import read_table
 from cartwheel.streaming import changes, feed
@@ -78,9 +79,9 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs; a restart goes on after the last logged batch.
     """
     p = _pipeline(spark, data_dir, "score", feed.CLEAN_RULES)
-    model, log = models.load_or_train_churn(spark, data_dir), os.path.join(p.out, "score_log")
-    current = models.churn_training_table(Inputs(spark, data_dir)).select("customer_id", *CHURN_FEATURES)
-    current = publish_table(current, os.path.join(p.out, "current_features"))
+    table, log = materialize(models.churn_training_table(Inputs(spark, data_dir))), os.path.join(p.out, "score_log")
+    model = models.load_or_train_churn(spark, data_dir, table)
+    current = publish_table(table.select("customer_id", *CHURN_FEATURES), os.path.join(p.out, "current_features"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         asked = batch.select("transaction_id", "customer_id").join(current, "customer_id", "left")
