@@ -15,8 +15,8 @@ from cartwheel.sources.tables import publish_table
 
 def churn_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributions to every shopper's score under the saved churn model."""
-    models.load_or_train_churn(spark, data_dir)
-    table = models.churn_training_table(Inputs(spark, data_dir))
+    table = materialize(models.churn_training_table(Inputs(spark, data_dir)))
+    models.load_or_train_churn(spark, data_dir, table)
     return X.tree_contributions(spark, layer_path(spark, "models", "churn"), table)
 
 

@@ -45,7 +45,7 @@ def test_a_training_table_is_computed_once(spark, sf001, monkeypatch, job):
     assert fitting.value.args == ([],)
 
 
-@pytest.mark.parametrize("job", [models.weekly_batch_scoring, models.automated_retraining, streams.stream_score])
+@pytest.mark.parametrize("job", [models.weekly_batch_scoring, models.automated_retraining, streams.stream_score, explain.churn_contributions])
 def test_a_first_run_derives_the_features_once(spark, sf001, monkeypatch, tmp_path, job):
     """Where no churn model is saved yet, it is trained on the same written table that is scored."""
     monkeypatch.setattr(M, "gbt", functools.partial(M.gbt, max_iter=1, max_depth=2))
