@@ -57,14 +57,18 @@ def differing_rows(left: DataFrame, right: DataFrame) -> int:
     if shape(left) != shape(right):
         return left.count() + right.count()
     cells = [F.col(f"`{c}`") for c in left.columns]
-    part = F.pmod(F.xxhash64(*cells), F.lit(COMPARED_PARTS))
-    both = (left.select(F.struct(*cells).alias("row"), part.alias("part"), F.lit(1).alias("side"))
-            .unionAll(right.select(F.struct(*cells).alias("row"), part.alias("part"), F.lit(-1).alias("side"))))
-    # A null field changes neither hash, so which fields are null is hashed as well.
-    nulls = F.concat(*[F.when(F.col("row")[c].isNull(), "1").otherwise("0") for c in left.columns])
-    total = lambda seed: F.sum(F.col("side") * F.xxhash64("row", nulls, F.lit(seed)).cast("decimal(20)"))
-    unequal = [r.part for r in both.groupBy("part").agg(F.sum("side").alias("n"), total(1).alias("a"), total(2).alias("b"))
-               .filter("n <> 0 or a <> 0 or b <> 0").collect()]
+    # A null field doesn't change a hash, so which fields are null is hashed as well.
+    fingerprint = F.xxhash64(*cells, *[c.isNull() for c in cells])
+    hashed = lambda table, side: (table.select(F.struct(*cells).alias("row"), fingerprint.alias("hash"), F.lit(side).alias("side"))
+                                  .withColumn("part", F.pmod("hash", F.lit(COMPARED_PARTS))))
+    both = hashed(left, 1).unionAll(hashed(right, -1))
+
+    def totals(seed: int) -> list:
+        """Sums of both halves of a hash, which long integers hold exactly."""
+        h = F.xxhash64("hash", F.lit(seed))
+        return [F.sum(F.col("side") * half) for half in (F.shiftright(h, 32), h.bitwiseAND(0xFFFFFFFF))]
+    sums = F.array(F.sum("side"), *totals(1), *totals(2))
+    unequal = [r.part for r in both.groupBy("part").agg(sums.alias("sums")).filter("exists(sums, s -> s <> 0)").collect()]
     if not unequal:
         return 0
     return (both.filter(F.col("part").isin(unequal)).groupBy("row").agg(F.abs(F.sum("side")).alias("n"))
