@@ -97,7 +97,8 @@ def typed(records: DataFrame) -> DataFrame:
     return records.select(
         "feed_offset", "transaction_id", F.trim("customer_id").alias("customer_id"), "product_id",
         F.col("amount_text").try_cast("double").alias("amount"), "quantity",
-        F.try_to_timestamp("transaction_date_text", F.lit("yyyy-MM-dd")).cast("date").alias("transaction_date"))
+        F.try_to_timestamp("transaction_date_text", F.lit("yyyy-MM-dd")).cast("date").alias("transaction_date"),
+        "corrupt_record")
 
 
 def reason(rules) -> F.Column:
@@ -152,26 +153,24 @@ class FeedPipeline:
         self.clean()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = only_new(batch).persist()
+        # Judged once, for all outputs.
+        judged = typed(only_new(batch)).withColumn("quarantine_reason", reason((
+            ("unparsable_payload", "corrupt_record IS NOT NULL"), ("missing_transaction_id", "transaction_id IS NULL"),
+            *self.rules))).persist()
         try:
-            parsed = typed(records.filter("corrupt_record is null")).withColumn("quarantine_reason", reason(
-                (("missing_transaction_id", "transaction_id IS NULL"), *self.rules)))
-            valid = parsed.filter(F.col("quarantine_reason").isNull())
+            valid = judged.filter(F.col("quarantine_reason").isNull())
             stale = valid.filter(F.col("transaction_date") < F.date_sub(F.lit(self.as_of).cast("date"), self.max_age))
             if not stale.isEmpty():
                 raise QualityGateError(f"batch {batch_id}: rows dated more than {self.max_age} days before as_of")
             write_batch(enrich(valid), self.silver_path, batch_id)
-            bad = (parsed.filter(F.col("quarantine_reason").isNotNull())
-                   .select("transaction_id", "customer_id", "product_id", F.col("amount").cast("string").alias("amount"),
-                           "quarantine_reason", F.lit(None).cast("string").alias("corrupt_record"))
-                   .unionByName(records.filter("corrupt_record is not null").select(
-                       "transaction_id", "customer_id", "product_id", F.lit(None).cast("string").alias("amount"),
-                       F.lit("unparsable_payload").alias("quarantine_reason"), "corrupt_record")))
+            bad = judged.filter(F.col("quarantine_reason").isNotNull()).select(
+                "transaction_id", "customer_id", "product_id", F.col("amount").cast("string").alias("amount"),
+                "quarantine_reason", "corrupt_record")
             write_batch(bad, self.quarantine_path, batch_id)
-            judged = valid.select(F.lit("passed").alias("rule")).unionByName(bad.select(F.col("quarantine_reason").alias("rule")))
-            write_batch(judged.groupBy("rule").agg(F.count("*").alias("records")), self.counts_path, batch_id)
+            rule = F.coalesce("quarantine_reason", F.lit("passed")).alias("rule")
+            write_batch(judged.groupBy(rule).agg(F.count("*").alias("records")), self.counts_path, batch_id)
         finally:
-            records.unpersist()
+            judged.unpersist()
 
     def silver(self) -> DataFrame:
         return self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path)

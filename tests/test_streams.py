@@ -125,6 +125,21 @@ def test_a_late_record_rewrites_only_its_own_day(spark, tmp_path):
     assert after["2025-05-06"] == before["2025-05-06"] and after["2025-05-05"] != before["2025-05-05"]
 
 
+def test_records_are_judged_once_for_all_outputs(spark, tmp_path):
+    judged = spark.sparkContext.accumulator(0)
+
+    def refuses(product: str) -> bool:
+        judged.add(1)
+        return product == "p1"
+
+    spark.udf.register("refuses", refuses, "boolean")
+    payloads(spark, *((n, f"t{n}", "2025-05-05") for n in range(5))).write.parquet(str(tmp_path / "in"))
+    p = feed.FeedPipeline(spark, str(tmp_path / "out"), str(tmp_path / "cp"), rules=(("refused", "refuses(product_id)"),))
+    p.run(feed.read_feed_stream(spark, str(tmp_path / "in")))
+    assert {r.rule: r.records for r in p.rule_counts().collect()} == {"passed": 4, "refused": 1}
+    assert p.silver().count() == 4 and judged.value == 5
+
+
 def test_segment_change_and_revert_gives_three_versions(spark):
     from cartwheel.streaming.changes import segment_history, snapshot_changes
     rows = [("c1", "VIP", "Active", "2024-01-01 00:00:00"), ("c1", "VIP", "Active", "2024-02-01 00:00:00"),
